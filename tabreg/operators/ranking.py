@@ -1,13 +1,19 @@
 """Global positions without a single-partition window.
 
 A ``row_number()`` over an unpartitioned window moves every row into one
-task.  ``global_rank`` instead sorts with Spark's range-partitioned sort,
-counts rows per sorted partition (a tiny table), and adds each partition's
-running offset to the row's position inside its partition.  The order must
-be total (break ties with unique columns) for the result to be
-deterministic; rows that compare equal in every order column get distinct,
-consecutive ranks in an unspecified order, which is harmless when such rows
-are identical copies.
+task.  Two distributed alternatives are provided:
+
+``hash_rank`` orders rows by a uniform 64-bit hash.  Rows are bucketed by
+the hash's top bits, a deterministic function of the row, so the bucket
+counts, their running offsets (a table of at most ``2**bits`` rows) and the
+row numbers inside each bucket do not depend on physical partitioning.
+Buckets of a uniform hash are equally full, so no task is oversized.
+
+``global_rank`` handles any total order.  It range-sorts the rows, tags each
+row with its sorted partition and position, and cuts the lineage with a
+reliable checkpoint so partition sizes and positions come from the same
+materialised data, even when tasks are retried.  Use it on aggregated
+tables (pairs, values) rather than raw rows.
 """
 
 from __future__ import annotations
@@ -15,24 +21,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabreg.session import checkpoint_dir
+
 _PID = "__pid"
 _IDX = "__idx"
 
 
+def hash_rank(df: DataFrame, hash_col: str, tie_cols: list[str], name: str = "rank", rows_per_bucket: int = 2_000_000, n_rows: int | None = None) -> DataFrame:
+    """1-based position of each row in (hash, *tie_cols) order."""
+    if n_rows is None:
+        n_rows = df.count()
+    bits = max(0, min(20, (max(1, n_rows // rows_per_bucket)).bit_length()))
+    bucket = F.shiftright(F.col(hash_col), 64 - bits) if bits else F.lit(0)
+    tagged = df.withColumn("__bucket", bucket.cast("bigint"))
+    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        "__bucket",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
+    )
+    w = Window.partitionBy("__bucket").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
+    ranked = tagged.withColumn("__pos", F.row_number().over(w))
+    out = ranked.join(F.broadcast(offsets), "__bucket").withColumn(name, (F.col("__off") + F.col("__pos")).cast("bigint"))
+    return out.drop("__bucket", "__off", "__pos")
+
+
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based ``name`` column giving each row's position in ``order``."""
+    checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order)
-    tagged = sorted_df.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _IDX, F.monotonically_increasing_id()
-    )
-    # Position inside the partition: the id counts up from (pid << 33).
-    tagged = tagged.withColumn(_IDX, F.col(_IDX) - F.shiftleft(F.col(_PID).cast("bigint"), 33))
+    tagged = sorted_df.withColumn(_PID, F.spark_partition_id()).withColumn(_IDX, F.monotonically_increasing_id())
+    tagged = tagged.withColumn(_IDX, F.col(_IDX) - F.shiftleft(F.col(_PID).cast("bigint"), 33)).checkpoint(eager=True)
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         _PID,
-        (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, ["__off"])
-    out = tagged.join(F.broadcast(offsets), _PID).withColumn(
-        name, (F.col("__off") + F.col(_IDX) + 1).cast("bigint")
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
     )
+    out = tagged.join(F.broadcast(offsets), _PID).withColumn(name, (F.col("__off") + F.col(_IDX) + 1).cast("bigint"))
     return out.drop(_PID, _IDX, "__off")

@@ -19,6 +19,18 @@ from tabreg.functions.text import clean_text
 from tabreg.operators.trees import TreeEnsemble
 
 
+def spread(df: DataFrame, keys: list[str], per_core: int = 4) -> DataFrame:
+    """Hash-partition rows on ``keys`` into enough tasks for a CPU-heavy Python stage.
+
+    Adaptive execution packs small inputs into few partitions by size; a
+    stage whose cost is per row rather than per byte needs the rows spread
+    over every core.  An explicit partition count is left as it is by
+    adaptive coalescing.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism * per_core
+    return df.repartition(n, *keys)
+
+
 def feature_struct(ens: TreeEnsemble, df: DataFrame) -> Column:
     """Struct of the ensemble's features: clean text (NULL as 'Nan') and doubles."""
     fields = []
@@ -67,6 +79,7 @@ def contributions_long(
 ) -> DataFrame:
     """One row per input row and feature: ids, feature, position, contribution, base_value_m."""
     names = F.array(*[F.lit(f) for f in ens.features])
+    df = spread(df, id_cols)
     wide = df.select(*id_cols, contributions(ens, df, in_millions).alias("__c"))
     return wide.select(
         *id_cols,

@@ -213,7 +213,7 @@ def shap_contributions(spark: SparkSession, base_dir: str, bundle_id: int = SERV
 def explained_predictions(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUNDLE) -> DataFrame:
     """Per valid request: contributions array, base value and direct prediction."""
     ens = load_ensemble(bundle_tables(spark, base_dir), bundle_id)
-    rows = valid_prepared_requests(spark, base_dir)
+    rows = scoring.spread(valid_prepared_requests(spark, base_dir), ["request_id"])
     return rows.select(
         "request_id",
         scoring.contributions(ens, rows).alias("contributions"),

@@ -26,6 +26,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkS
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TABREG_DRIVER_MEMORY", "16g"))
     )
     spark = builder.getOrCreate()

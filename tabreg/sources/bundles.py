@@ -34,8 +34,22 @@ def bundle_tables(spark: SparkSession, base_dir: str) -> BundleTables:
     return BundleTables(read_table(spark, base_dir, "model_bundles"), read_table(spark, base_dir, "model_nodes"))
 
 
+_COMPILED: dict[tuple, TreeEnsemble] = {}
+
+
 def load_ensemble(tables: BundleTables, bundle_id: int, max_nodes: int = MAX_NODES) -> TreeEnsemble:
-    """Compile one bundle into arrays; raise ``BundleError`` if absent or too large."""
+    """Compile one bundle into arrays; raise ``BundleError`` if absent or too large.
+
+    Compiled bundles are kept for the life of the process, keyed by the
+    files the two tables were read from.
+    """
+    key = (tuple(tables.bundles.inputFiles()), tuple(tables.nodes.inputFiles()), int(bundle_id), max_nodes)
+    if key not in _COMPILED:
+        _COMPILED[key] = _compile(tables, bundle_id, max_nodes)
+    return _COMPILED[key]
+
+
+def _compile(tables: BundleTables, bundle_id: int, max_nodes: int) -> TreeEnsemble:
     meta = tables.bundles.where(F.col("bundle_id") == bundle_id).limit(2).collect()
     if len(meta) != 1:
         raise BundleError(f"bundle {bundle_id}: expected one metadata row, found {len(meta)}")
