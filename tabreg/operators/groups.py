@@ -61,18 +61,17 @@ def removal_set(counts: DataFrame, max_count: int = 3, keys=PAIR) -> DataFrame:
 
 def mark_matches(df: DataFrame, other: DataFrame, keys=PAIR) -> DataFrame:
     """Left join tagging each row ``both`` when its keys occur in ``other``."""
-    marker = other.select(*keys).distinct().withColumn("__hit", F.lit(True))
-    cond = [df[k].eqNullSafe(marker[k]) for k in keys]
-    joined = df.join(marker, cond, "left")
-    for k in keys:
-        joined = joined.drop(marker[k])
+    marker = other.select(*[F.col(k).alias(f"__m_{k}") for k in keys]).distinct().withColumn("__hit", F.lit(True))
+    cond = [F.col(k).eqNullSafe(F.col(f"__m_{k}")) for k in keys]
+    joined = df.join(marker, cond, "left").drop(*[f"__m_{k}" for k in keys])
     return joined.withColumn("match", F.when(F.col("__hit"), "both").otherwise("left_only")).drop("__hit")
 
 
 def drop_rare_groups(df: DataFrame, keys=PAIR, max_count: int = 3) -> DataFrame:
     """Remove every row of a key combination occurring ``max_count`` times or fewer."""
     rare = removal_set(group_counts(df.select(*keys), keys), max_count, keys)
-    cond = [df[k].eqNullSafe(rare[k]) for k in keys]
+    rare = rare.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
     return df.join(rare, cond, "left_anti")
 
 
