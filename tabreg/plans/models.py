@@ -159,3 +159,22 @@ def shap_summary(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUN
 
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("position").asc())
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def bundle_split_report(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUNDLE) -> DataFrame:
+    """Metrics of an exported bundle on the train, validation and test splits.
+
+    The training notebook reports its model on all three splits; this scores
+    the exported bundle on the same seeded split of the current listings, so
+    a drop on held-out rows shows up next to the training fit.
+    """
+    from tabreg.plans.listings import split_rows
+
+    ens = load_ensemble(bundle_tables(spark, base_dir), bundle_id)
+    rows = split_rows(spark, base_dir)
+    scored = rows.select("split", F.col("price_m").alias("actual"), scoring.prediction(ens, rows).alias("predicted"))
+    rep = evaluate.regression_report(scored, "split")
+    names = spark.createDataFrame([("train",), ("validation",), ("test",)], "split string")
+    return names.join(rep.where(F.col("split") != evaluate.ALL), "split", "left").select(
+        "split", "n_rows", "r2", "mse", "rmse", "mae", "nmse", "nmae"
+    )

@@ -5,7 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tabreg.session import checkpoint_dir, get_session  # noqa: E402
+from tabreg.session import checkpoint_dir, get_session
 
 
 @pytest.fixture(scope="session")
