@@ -233,3 +233,42 @@ def dependent_vocabulary(df: DataFrame, parent: str, child: str, null_as="Nan")
         F.count(F.lit(1)).cast("int").alias(f"n_{child}s"),
         F.sort_array(F.collect_list(child)).alias(f"{child}s"),
     )
+
+
+def ranked_percentiles(long: DataFrame, key: str, value: str, quantiles: list[float]) -> DataFrame:
+    """Exact interpolated percentiles per ``key`` from a distributed sort.
+
+    For continuous values with few repeats, folding to frequencies saves
+    nothing, so the values are range-sorted by (key, value), given global
+    positions, and only the two neighbours of each target position
+    ``q * (n - 1)`` are picked out.  No task holds a whole group.
+    """
+    counts = long.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    ranked = global_rank(long.select(key, value), [F.col(key), F.col(value)], "__g")
+    starts = ranked.groupBy(key).agg(F.min("__g").alias("__s"))
+    spark = long.sparkSession
+    qdf = spark.createDataFrame([(i, float(q)) for i, q in enumerate(quantiles)], "__qi int, __q double")
+    targets = counts.crossJoin(F.broadcast(qdf)).join(starts, key).select(
+        key,
+        "__qi",
+        (F.col("__q") * (F.col("__n") - 1)).alias("__pos"),
+        "__s",
+    ).select(
+        key,
+        "__qi",
+        "__pos",
+        (F.col("__s") + F.floor("__pos")).cast("bigint").alias("__lo"),
+        (F.col("__s") + F.ceil("__pos")).cast("bigint").alias("__hi"),
+    )
+    picks = ranked.select(F.col(key).alias("__k"), F.col("__g"), F.col(value).alias("__v"))
+    lo = picks.select("__k", F.col("__g").alias("__lo"), F.col("__v").alias("__vlo"))
+    hi = picks.select("__k", F.col("__g").alias("__hi"), F.col("__v").alias("__vhi"))
+    joined = (
+        targets.join(lo, (F.col(key) == F.col("__k")) & (targets["__lo"] == lo["__lo"]))
+        .drop("__k")
+        .join(hi, (F.col(key) == F.col("__k")) & (targets["__hi"] == hi["__hi"]))
+    )
+    frac = F.col("__pos") - F.floor("__pos")
+    value_at = F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * frac
+    wide = joined.groupBy(key).pivot("__qi", list(range(len(quantiles)))).agg(F.first(value_at))
+    return wide.select(key, *[F.col(str(i)).alias(f"q{i}") for i in range(len(quantiles))])

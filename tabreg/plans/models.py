@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.text import clean_text
-from tabreg.operators import evaluate, model_audit, scoring
+from tabreg.operators import evaluate, model_audit, profile, scoring
 from tabreg.plans.listings import LISTING_KEY, labelled_training_rows, listings
 from tabreg.sources.bundles import BundleError, bundle_tables, load_ensemble
 
@@ -28,10 +28,22 @@ def evaluation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.where(F.col("price_m").isNotNull() & ~F.isnan("price_m"))
 
 
+_CHECKED: dict[tuple, list] = {}
+
+
 def checked_ensemble(spark: SparkSession, base_dir: str, bundle_id: int):
-    """Compile a bundle after its structural check; stop if it is missing or invalid."""
+    """Compile a bundle after its structural check; stop if it is missing or invalid.
+
+    The check result is kept for the life of the process, keyed by the files
+    the bundle tables were read from.
+    """
     tables = bundle_tables(spark, base_dir)
-    check = model_audit.validate_bundles(tables.bundles.where(F.col("bundle_id") == bundle_id), tables.nodes.where(F.col("bundle_id") == bundle_id)).collect()
+    key = (tuple(tables.bundles.inputFiles()), tuple(tables.nodes.inputFiles()), int(bundle_id))
+    if key not in _CHECKED:
+        _CHECKED[key] = model_audit.validate_bundles(
+            tables.bundles.where(F.col("bundle_id") == bundle_id), tables.nodes.where(F.col("bundle_id") == bundle_id)
+        ).collect()
+    check = _CHECKED[key]
     if not check:
         raise BundleError(f"bundle {bundle_id} is missing")
     if not check[0]["is_valid"]:
@@ -147,14 +159,18 @@ def shap_summary(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUN
     """Bundle features ranked by mean absolute contribution over the training listings."""
     ens = load_ensemble(bundle_tables(spark, base_dir), bundle_id)
     rows = labelled_training_rows(spark, base_dir).dropDuplicates(LISTING_KEY)
-    contrib = scoring.contributions_long(ens, rows, LISTING_KEY)
+    contrib = scoring.contributions_long(ens, rows, LISTING_KEY).select("feature", "position", "contribution")
+    contrib = contrib.checkpoint()
     agg = contrib.groupBy("feature", "position").agg(
         F.avg(F.abs("contribution")).alias("mean_abs"),
         F.avg("contribution").alias("mean"),
         F.min("contribution").alias("min"),
-        F.percentile("contribution", 0.5).alias("p50"),
         F.max("contribution").alias("max"),
     )
+    median = profile.ranked_percentiles(contrib, "feature", "contribution", [0.5]).select(
+        "feature", F.col("q0").alias("p50")
+    )
+    agg = agg.join(median, "feature").select("feature", "position", "mean_abs", "mean", "min", "p50", "max")
     from pyspark.sql import Window
 
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("position").asc())
