@@ -17,8 +17,11 @@ LOG_KEY = ["run_id", "metric_set", "iteration"]
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
-    """One row per (run_id, metric_set, iteration), NaN rmse as NULL."""
-    return log.dropDuplicates(LOG_KEY).withColumn("rmse", nan_to_null(F.col("rmse")))
+    """One row per (run_id, metric_set, iteration), NaN rmse as NULL.
+
+    Rows repeated by a restart are identical copies, so ``distinct`` removes them.
+    """
+    return log.distinct().withColumn("rmse", nan_to_null(F.col("rmse")))
 
 
 def learning_curves(log: DataFrame) -> DataFrame:

@@ -61,19 +61,22 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 
 def text_long(df: DataFrame, cols: list[str], extra: list[str] = (), clean: bool = True, null_as="Nan") -> DataFrame:
-    """(column_name, value[, extra...]) with one row per input row and column."""
-    parts = [
-        df.select(
-            F.lit(c).alias("column_name"),
-            (clean_text(F.col(c), null_as) if clean else F.col(c).cast("string")).alias("value"),
-            *extra,
-        )
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(column_name, value, *extra) with one row per input row and text column.
+
+    ``extra`` names columns carried along.  The unpivot is a single
+    ``explode`` over one scan of ``df``.
+    """
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (clean_text(F.col(c), null_as) if clean else F.col(c).cast("string")).alias("value"),
+            )
+            for c in cols
+        ]
+    )
+    exploded = df.select(F.explode(items).alias("__i"), *extra)
+    return exploded.select(F.col("__i.column_name").alias("column_name"), F.col("__i.value").alias("value"), *extra)
 
 
 def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -96,7 +99,7 @@ def approx_distinct_counts(df: DataFrame, text_cols: list[str], id_cols: list[st
 
 def first_seen(df: DataFrame, cols: list[str], time_col: str = "scraped_at", id_col: str = "listing_id") -> DataFrame:
     """Distinct clean values per column in order of first appearance."""
-    long = text_long(df, cols, [F.col(time_col), F.col(id_col)])
+    long = text_long(df, cols, [time_col, id_col])
     per_value = long.groupBy("column_name", "value").agg(
         F.min(F.struct(F.col(time_col), F.col(id_col))).alias("__first"),
         F.count(F.lit(1)).alias("rows"),
@@ -125,11 +128,9 @@ def first_seen(df: DataFrame, cols: list[str], time_col: str = "scraped_at", id_
 
 
 def numeric_long(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, value) as DOUBLE, NULL and NaN dropped."""
-    parts = [df.select(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """(column_name, value) as DOUBLE, NULL and NaN dropped, from one scan of ``df``."""
+    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    out = df.select(F.explode(items).alias("__i")).select("__i.column_name", "__i.value")
     return out.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 

@@ -18,8 +18,8 @@ SERVED_BUNDLE = 1
 
 
 def listing_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per (listing_id, scraped_at); equal keys are identical copies."""
-    return listings(spark, base_dir).dropDuplicates(LISTING_KEY)
+    """One row per (listing_id, scraped_at); equal keys are identical copies, so ``distinct`` suffices."""
+    return listings(spark, base_dir).distinct()
 
 
 def evaluation_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,8 +27,12 @@ REQUEST_FEATURES = [
 
 
 def distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per request_id; redeliveries are identical copies."""
-    return read_table(spark, base_dir, "price_requests").dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Redeliveries are identical copies, so a hash ``distinct`` over the whole
+    row (folded map-side) gives one row per request id.
+    """
+    return read_table(spark, base_dir, "price_requests").distinct()
 
 
 def listing_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
