@@ -31,31 +31,40 @@ def spread(df: DataFrame, keys: list[str], per_core: int = 4) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def feature_struct(ens: TreeEnsemble, df: DataFrame) -> Column:
-    """Struct of the ensemble's features: clean text (NULL as 'Nan') and doubles."""
+def feature_struct(ens: TreeEnsemble, df: DataFrame, clean: bool = True) -> Column:
+    """Struct of the ensemble's features: clean text (NULL as 'Nan') and doubles.
+
+    With ``clean=False`` text columns are taken as already clean.
+    """
     fields = []
     for name, is_cat in zip(ens.features, ens.is_categorical):
         if name in df.columns:
-            col = clean_text(F.col(name)) if is_cat else F.col(name).cast("double")
+            if is_cat:
+                col = clean_text(F.col(name)) if clean else F.coalesce(F.col(name), F.lit("Nan"))
+            else:
+                col = F.col(name).cast("double")
         else:
             col = F.lit(None).cast("string" if is_cat else "double")
         fields.append(col.alias(name))
     return F.struct(*fields)
 
 
-def prediction(ens: TreeEnsemble, df: DataFrame, in_millions: bool = True, n_trees: int | None = None) -> Column:
+def prediction(
+    ens: TreeEnsemble, df: DataFrame, in_millions: bool = True, n_trees: int | None = None, clean: bool = True
+) -> Column:
     """Column with the ensemble's prediction for each row (millions by default)."""
     scale = ens.units_per_million if in_millions else 1.0
+    light = ens.for_scoring()
 
     @F.pandas_udf(T.DoubleType())
     def _predict(x: pd.DataFrame) -> pd.Series:
-        num, codes = ens.encode(x)
-        return pd.Series(ens.predict_raw(num, codes, n_trees) / scale)
+        num, codes = light.encode(x)
+        return pd.Series(light.predict_raw(num, codes, n_trees) / scale)
 
-    return _predict(feature_struct(ens, df))
+    return _predict(feature_struct(ens, df, clean))
 
 
-def contributions(ens: TreeEnsemble, df: DataFrame, in_millions: bool = True) -> Column:
+def contributions(ens: TreeEnsemble, df: DataFrame, in_millions: bool = True, clean: bool = True) -> Column:
     """Column with an array of per-feature Shapley contributions, in feature order."""
     scale = ens.units_per_million if in_millions else 1.0
 
@@ -65,7 +74,7 @@ def contributions(ens: TreeEnsemble, df: DataFrame, in_millions: bool = True) ->
         phi = ens.shap(num, codes) / scale
         return pd.Series(list(phi))
 
-    return _shap(feature_struct(ens, df))
+    return _shap(feature_struct(ens, df, clean))
 
 
 def base_value(ens: TreeEnsemble, in_millions: bool = True) -> float:
@@ -75,15 +84,20 @@ def base_value(ens: TreeEnsemble, in_millions: bool = True) -> float:
 
 
 def contributions_long(
-    ens: TreeEnsemble, df: DataFrame, id_cols: list[str], in_millions: bool = True
+    ens: TreeEnsemble, df: DataFrame, id_cols: list[str], in_millions: bool = True, clean: bool = True
 ) -> DataFrame:
-    """One row per input row and feature: ids, feature, position, contribution, base_value_m."""
+    """One row per input row and feature: ids, feature, position, contribution, base_value_m.
+
+    ``posexplode_outer`` is used on purpose: the arrays are never empty, and
+    the inner variant lets the optimizer infer a non-empty filter that it
+    pushes below the shuffle, which would evaluate the UDF twice.
+    """
     names = F.array(*[F.lit(f) for f in ens.features])
     df = spread(df, id_cols)
-    wide = df.select(*id_cols, contributions(ens, df, in_millions).alias("__c"))
+    wide = df.select(*id_cols, contributions(ens, df, in_millions, clean).alias("__c"))
     return wide.select(
         *id_cols,
-        F.posexplode("__c").alias("position", "contribution"),
+        F.posexplode_outer("__c").alias("position", "contribution"),
     ).select(
         *id_cols,
         F.element_at(names, F.col("position") + 1).alias("feature"),
@@ -106,6 +120,7 @@ def staged_squared_errors(
     feats = feature_struct(ens, df)
     data = df.select(feats.alias("x"), F.col(label).cast("double").alias("y")).select("x.*", "y")
     n_t = len(ens.roots)
+    ens = ens.for_scoring()
 
     def _partials(batches):
         sums = np.zeros(n_t + 1)

@@ -159,7 +159,7 @@ def shap_summary(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUN
     """Bundle features ranked by mean absolute contribution over the training listings."""
     ens = load_ensemble(bundle_tables(spark, base_dir), bundle_id)
     rows = labelled_training_rows(spark, base_dir).dropDuplicates(LISTING_KEY)
-    contrib = scoring.contributions_long(ens, rows, LISTING_KEY).select("feature", "position", "contribution")
+    contrib = scoring.contributions_long(ens, rows, LISTING_KEY, clean=False).select("feature", "position", "contribution")
     contrib = contrib.checkpoint()
     agg = contrib.groupBy("feature", "position").agg(
         F.avg(F.abs("contribution")).alias("mean_abs"),

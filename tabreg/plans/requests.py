@@ -196,7 +196,9 @@ def bundle_upgrade_impact(
     old, new = load_ensemble(tables, old_bundle), load_ensemble(tables, new_bundle)
     rows = valid_prepared_requests(spark, base_dir)
     scored = rows.select(
-        "request_id", scoring.prediction(old, rows).alias("old_m"), scoring.prediction(new, rows).alias("new_m")
+        "request_id",
+        scoring.prediction(old, rows, clean=False).alias("old_m"),
+        scoring.prediction(new, rows, clean=False).alias("new_m"),
     )
     change = F.col("new_m") - F.col("old_m")
     pct = F.when(F.col("old_m") != 0, F.lit(100.0) * F.col("change_m") / F.abs(F.col("old_m")))
@@ -211,7 +213,7 @@ def shap_contributions(spark: SparkSession, base_dir: str, bundle_id: int = SERV
     """Per-feature contributions of a bundle to each valid request's quote."""
     ens = load_ensemble(bundle_tables(spark, base_dir), bundle_id)
     rows = valid_prepared_requests(spark, base_dir)
-    return scoring.contributions_long(ens, rows, ["request_id"])
+    return scoring.contributions_long(ens, rows, ["request_id"], clean=False)
 
 
 def explained_predictions(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUNDLE) -> DataFrame:
@@ -220,9 +222,9 @@ def explained_predictions(spark: SparkSession, base_dir: str, bundle_id: int = S
     rows = scoring.spread(valid_prepared_requests(spark, base_dir), ["request_id"])
     return rows.select(
         "request_id",
-        scoring.contributions(ens, rows).alias("contributions"),
+        scoring.contributions(ens, rows, clean=False).alias("contributions"),
         F.lit(scoring.base_value(ens)).alias("base_value_m"),
-        scoring.prediction(ens, rows).alias("predicted_m"),
+        scoring.prediction(ens, rows, clean=False).alias("predicted_m"),
     ), ens
 
 
@@ -263,9 +265,13 @@ def explain_price_requests(spark: SparkSession, base_dir: str, k: int = 5) -> Da
             F.struct(F.lit("negative").alias("side"), F.slice(neg, 1, k).alias("top")),
         ).alias("__sides"),
     )
-    one = sides.select("request_id", "base_value_m", "explained_m", F.explode("__sides").alias("s"))
+    one = sides.select("request_id", "base_value_m", "explained_m", F.explode_outer("__sides").alias("s"))
     ranked = one.select(
-        "request_id", "base_value_m", "explained_m", F.col("s.side").alias("side"), F.posexplode("s.top").alias("i", "item")
+        "request_id",
+        "base_value_m",
+        "explained_m",
+        F.col("s.side").alias("side"),
+        F.posexplode_outer("s.top").alias("i", "item"),
     )
     return ranked.select(
         "request_id",
