@@ -86,9 +86,13 @@ def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, text_cols: list[str], id_cols: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates, one pass, at relative standard error ``rsd``."""
+    """HyperLogLog++ distinct estimates, one pass, at relative standard error ``rsd``.
+
+    Text values are reduced to a 64-bit hash first; the sketch is cheaper on
+    longs, and 64-bit collisions are negligible next to the sketch's error.
+    """
     aggs = [F.approx_count_distinct(F.col(c), rsd).alias(c) for c in id_cols]
-    aggs += [F.approx_count_distinct(clean_text(F.col(c)), rsd).alias(c) for c in text_cols]
+    aggs += [F.approx_count_distinct(F.xxhash64(clean_text(F.col(c))), rsd).alias(c) for c in text_cols]
     wide = df.agg(*aggs)
     names = id_cols + text_cols
     stack = ", ".join(f"'{c}', `{c}`" for c in names)
