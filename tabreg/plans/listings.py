@@ -68,7 +68,7 @@ def write_training_listings(spark: SparkSession, base_dir: str, out_path: str) -
     """Write the training table and return row counts before and after the filter."""
     raw = listings(spark, base_dir)
     prepared = groups.prepare_training_listings(raw).select(*LISTING_COLUMNS)
-    prepared.write.mode("overwrite").parquet(out_path)
+    prepared.write.parquet(out_path)
     written = spark.read.parquet(out_path)
     return profile.table_shape(raw, "raw").unionByName(profile.table_shape(written, "filtered"))
 
@@ -129,7 +129,7 @@ def price_outlier_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct listing versions with a value outside its column's 1%-99% range."""
     raw = listings(spark, base_dir)
     bounds = profile.quantile_bounds(raw, BOUNDED_COLUMNS)
-    versions = raw.select(*LISTING_KEY, *BOUNDED_COLUMNS).dropDuplicates(LISTING_KEY)
+    versions = raw.select(*LISTING_KEY, *BOUNDED_COLUMNS).distinct()
     names = {"year": "year_out", "mileage_km": "mileage_out", "engine_cc": "engine_out", "price_m": "price_out"}
     flagged = clean.flag_outliers(versions, BOUNDED_COLUMNS, bounds, names)
     return flagged.where(F.col("n_out") > 0).select(*LISTING_KEY, *BOUNDED_COLUMNS, *names.values(), "n_out")

@@ -152,7 +152,7 @@ def quote_price_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_quotes(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
     """Write the quotes table and return it as read back."""
-    quote_price_requests(spark, base_dir).write.mode("overwrite").parquet(out_path)
+    quote_price_requests(spark, base_dir).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
