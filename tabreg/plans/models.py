@@ -180,9 +180,9 @@ def shap_summary(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUN
 def bundle_split_report(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUNDLE) -> DataFrame:
     """Metrics of an exported bundle on the train, validation and test splits.
 
-    The training notebook reports its model on all three splits; this scores
-    the exported bundle on the same seeded split of the current listings, so
-    a drop on held-out rows shows up next to the training fit.
+    Training reports a model on all three splits; this scores an exported
+    bundle on the same seeded split of the current listings, so a drop on
+    held-out rows shows up next to the training fit.
     """
     from tabreg.plans.listings import split_rows
 

@@ -1,7 +1,7 @@
 """Reading the listing, feed, request, model and log tables.
 
-Parquet tables are read by name from a folder.  CSV input (the original
-format of listings and uploads) is read with every column as text under a
+Parquet tables are read by name from a folder.  CSV input (the format
+listings and uploads arrive in) is read with every column as text under a
 declared schema, missing-value tokens are nulled, and typed columns are cast
 with ``try_cast`` so a bad value becomes NULL instead of failing the job.
 """
