@@ -4,7 +4,8 @@ All statistics are computed as one or two aggregates over the whole table.
 Multi-column results are produced in long form (one row per column) by
 unpivoting inside the plan, never by looping over columns with separate
 jobs.  Exact percentiles are taken over (value, frequency) pairs, so hot
-values and duplicate rows are folded map-side before anything is merged.
+values and duplicate rows are folded map-side, and positions come from a
+distributed running sum rather than from one task per column.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from tabreg.functions.formatting import percent
 from tabreg.functions.text import clean_text
-from tabreg.operators.ranking import global_rank
+from tabreg.operators.ranking import global_cumsum, global_rank
 
 
 def table_shape(df: DataFrame, stage: str | None = None) -> DataFrame:
@@ -141,13 +142,45 @@ def numeric_long(df: DataFrame, cols: list[str]) -> DataFrame:
 def exact_percentiles(long: DataFrame, quantiles: list[float]) -> DataFrame:
     """Linearly interpolated percentiles per column_name, as ``q<i>`` columns.
 
-    Values are first folded to (value, frequency) with a partial aggregate,
-    then ``percentile`` with frequencies interpolates at ``q * (n - 1)``.
+    Values are folded to (value, frequency) with a partial aggregate, so hot
+    values and copies collapse map-side.  The folded table is range-sorted and
+    given running frequencies (``global_cumsum``), so each distinct value
+    knows the span of sorted positions it covers; the two neighbours of each
+    target position ``q * (n - 1)`` are then picked with a join against a
+    table of a few rows per column.  No task holds a whole column.
     """
+    spark = long.sparkSession
     freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__f"))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    agg = freq.groupBy("column_name").agg(F.percentile(F.col("value"), qs, F.col("__f")).alias("__p"))
-    return agg.select("column_name", *[F.col("__p")[i].alias(f"q{i}") for i in range(len(quantiles))])
+    cum = global_cumsum(freq, [F.col("column_name"), F.col("value")], "__f", "__cum")
+    starts = cum.groupBy("column_name").agg(F.min(F.col("__cum") - F.col("__f")).alias("__s"), F.sum("__f").alias("__n"))
+    spans = cum.join(F.broadcast(starts), "column_name").select(
+        "column_name",
+        "value",
+        (F.col("__cum") - F.col("__f") - F.col("__s")).alias("__first"),
+        (F.col("__cum") - F.col("__s") - 1).alias("__last"),
+    )
+    qdf = spark.createDataFrame([(i, float(q)) for i, q in enumerate(quantiles)], "__qi int, __q double")
+    targets = starts.crossJoin(F.broadcast(qdf)).select(
+        F.col("column_name").alias("__c"),
+        "__qi",
+        (F.col("__q") * (F.col("__n") - 1)).alias("__pos"),
+    )
+    targets = targets.select(
+        "__c", "__qi", "__pos", F.floor("__pos").cast("bigint").alias("__k_lo"), F.ceil("__pos").cast("bigint").alias("__k_hi")
+    )
+    lo = spans.join(
+        F.broadcast(targets),
+        (F.col("column_name") == F.col("__c")) & (F.col("__k_lo") >= F.col("__first")) & (F.col("__k_lo") <= F.col("__last")),
+    ).select("__c", "__qi", "__pos", F.col("value").alias("__vlo"))
+    hi = spans.join(
+        F.broadcast(targets),
+        (F.col("column_name") == F.col("__c")) & (F.col("__k_hi") >= F.col("__first")) & (F.col("__k_hi") <= F.col("__last")),
+    ).select("__c", "__qi", F.col("value").alias("__vhi"))
+    both = lo.join(hi, ["__c", "__qi"])
+    frac = F.col("__pos") - F.floor("__pos")
+    value_at = F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * frac
+    wide = both.groupBy(F.col("__c").alias("column_name")).pivot("__qi", list(range(len(quantiles)))).agg(F.first(value_at))
+    return wide.select("column_name", *[F.col(str(i)).alias(f"q{i}") for i in range(len(quantiles))])
 
 
 def quantile_bounds(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:

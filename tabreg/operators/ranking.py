@@ -62,3 +62,26 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
     out = tagged.join(F.broadcast(offsets), _PID).withColumn(name, (F.col("__off") + F.col(_IDX) + 1).cast("bigint"))
     return out.drop(_PID, _IDX, "__off")
+
+
+def global_cumsum(df: DataFrame, order: list[Column], weight: str, name: str = "cum") -> DataFrame:
+    """Add ``name``: the running sum of ``weight`` over all rows in ``order`` (inclusive).
+
+    Same scheme as ``global_rank``: range-sort, checkpoint, running sums inside
+    each sorted partition, plus the total of all earlier partitions.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn(_PID, F.spark_partition_id()).withColumn(
+        _IDX, F.monotonically_increasing_id()
+    ).checkpoint(eager=True)
+    within = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("__local", F.sum(weight).over(within))
+    totals = tagged.groupBy(_PID).agg(F.sum(weight).alias("__t"))
+    offsets = totals.select(
+        _PID,
+        F.coalesce(
+            F.sum("__t").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
+    )
+    out = local.join(F.broadcast(offsets), _PID).withColumn(name, F.col("__off") + F.col("__local"))
+    return out.drop(_PID, _IDX, "__off", "__local")
