@@ -137,3 +137,19 @@ def test_bundle_check_finds_each_problem(spark, sf001):
     bad = {r["bundle_id"]: r["problems"] for r in model_audit.validate_bundles(tables.bundles, nodes).collect()}
     assert "bad_child" in bad[3] and "leaf_value" in bad[3] and "unreachable" in bad[3]
     assert bad[1] == []
+
+
+def test_broken_nodes_end_the_walk_and_explanations_stay_additive(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    tables = bundle_tables(spark, odd)
+    ens = load_ensemble(tables, 1)
+    rows = spark.read.parquet(os.path.join(odd, "car_listings.parquet")).limit(200).toPandas()
+    for c in ["brand", "model", "fuel_type", "transmission"]:
+        rows[c] = rows[c].map(lambda s: "Nan" if s is None else s.strip().title())
+    num, codes = ens.encode(rows)
+    pred = ens.predict_raw(num, codes)
+    phi = ens.shap(num, codes)
+    assert np.isfinite(pred).all()
+    assert np.allclose(phi.sum(axis=1) + ens.base_value + ens.expected_value, pred, atol=1e-9)
+    check = {r["bundle_id"]: r for r in model_audit.validate_bundles(tables.bundles, tables.nodes).collect()}
+    assert not check[1]["is_valid"]
