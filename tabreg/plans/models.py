@@ -112,25 +112,27 @@ def parity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bundle_comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All bundles evaluated on the same listings, ranked by rmse."""
+    """All bundles evaluated on the same listings, ranked by rmse.
+
+    Every bundle scores the evaluation rows in the same pass (one scan, one
+    de-duplication); the predictions are unpivoted and reported per bundle.
+    """
+    from pyspark.sql import Window
+
     tables = bundle_tables(spark, base_dir)
     ids = [r["bundle_id"] for r in tables.bundles.select("bundle_id").orderBy("bundle_id").collect()]
     rows = evaluation_rows(spark, base_dir)
-    parts = []
-    for b in ids:
-        ens = load_ensemble(tables, b)
-        scored = rows.select(F.col("price_m").alias("actual"), scoring.prediction(ens, rows).alias("predicted"))
-        rep = evaluate.regression_report(scored).select(F.lit(b).cast("bigint").alias("bundle_id"), "n_rows", "r2", "rmse", "mae")
-        parts.append(rep)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    preds = [F.struct(F.lit(b).cast("bigint").alias("bundle_id"), scoring.prediction(load_ensemble(tables, b), rows).alias("p")) for b in ids]
+    scored = rows.select(F.col("price_m").alias("actual"), F.array(*preds).alias("__p"))
+    long = scored.select("actual", F.explode_outer("__p").alias("__b")).select(
+        "actual", F.col("__b.bundle_id").cast("string").alias("bundle_id"), F.col("__b.p").alias("predicted")
+    )
+    rep = evaluate.regression_report(long, "bundle_id").where(F.col("bundle_id") != evaluate.ALL)
+    rep = rep.select(F.col("bundle_id").cast("bigint").alias("bundle_id"), "n_rows", "r2", "rmse", "mae")
     meta = tables.bundles.select("bundle_id", "family", "n_trees")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("bundle_id").asc())
     return (
-        out.join(meta, "bundle_id")
+        rep.join(meta, "bundle_id")
         .withColumn("rank", F.row_number().over(w).cast("int"))
         .select("bundle_id", "family", "n_trees", "n_rows", "r2", "rmse", "mae", "rank")
     )
