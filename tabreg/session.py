@@ -6,20 +6,19 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
+def get_session(master: str = "local[*]", shuffle_partitions: int | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs rely on.
 
     UTC session time, ANSI mode, adaptive execution with skew-join handling,
-    and the Spark UI off.  On a cluster, pass the cluster's master and leave
-    the other settings to the cluster's defaults file.
+    and the Spark UI off.  The number of shuffle partitions is left to the
+    cluster's defaults unless the caller names one.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName("tabreg")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,29 +28,47 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkS
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TABREG_DRIVER_MEMORY", "16g"))
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def _is_local(master: str) -> bool:
+    """True when all tasks run inside the one process that starts the session."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder under the
-    system temporary directory is created and registered, so later calls and
-    ``DataFrame.checkpoint()`` use it.
+    A local session that names none gets a fresh folder under the system
+    temporary directory.  On a cluster such a folder would exist on one
+    machine only, so an unset folder is an error there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    if not current:
+        if not _is_local(spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="tabreg-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="tabreg-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint folder for a job's own tables."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    The result does not depend on executors that computed it, and the planner
+    knows its size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
