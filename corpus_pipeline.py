@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm import line_dedup, near_dedup, packing, toxicity
+from tabreg.llm.joins import sent_if_small
 from tabreg.llm.queries import END_ID, SEQUENCE_TOKENS, tokenizer_path
 from tabreg.session import stored
 from tabreg.sources.tables import read_table
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in ``gone``."""
+    ids = sent_if_small(stored(gone.select("doc_id").distinct(), "dropped-ids"), row_bytes=16)
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't count as toxic; the classifier learns from the folder's labels."""
     scores = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    toxic = scores.where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scores.where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    gone = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_dedup.near_duplicates(docs).where("not kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

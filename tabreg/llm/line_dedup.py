@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.chunks import WHITE, text_blocks
+from tabreg.llm.joins import sent_if_small
 from tabreg.session import stored
 
 _LINE = "doc_id {0}, text_hash bigint, key binary, line int, n_lines int"
@@ -146,17 +147,18 @@ def keep_bitmaps(dropped: DataFrame) -> DataFrame:
 def dropped_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Bitmaps of kept lines for the documents that lose some to ``min_docs`` or more documents sharing them."""
     lines = stored(line_keys(_rows(docs, id_col, text_col)), "lines")
-    return keep_bitmaps(shared_lines(lines, min_docs, keep_first))
+    return stored(keep_bitmaps(shared_lines(lines, min_docs, keep_first)), "kept-lines")
 
 
 def without_lines(docs: DataFrame, maps: DataFrame, id_col: str = "doc_id", text_col: str = "text", counts: tuple[str, str] | None = None) -> DataFrame:
     """``docs`` with all its columns, and in each text only the lines that its bitmap keeps.
 
-    ``counts`` names two more columns: lines before, and lines dropped.
+    ``maps`` is read several times and best stored before.  ``counts`` names two more columns: lines before, and lines dropped.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     own = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text).alias("own_hash"))
-    joined = own.join(maps, own["own_id"].eqNullSafe(maps["doc_id"]) & (own["own_hash"] == maps["text_hash"]), "left").select("row", "kept")
+    width = 16 + (maps.agg(F.max(F.octet_length("kept"))).first()[0] or 0)
+    joined = own.join(sent_if_small(maps, width), own["own_id"].eqNullSafe(maps["doc_id"]) & (own["own_hash"] == maps["text_hash"]), "left").select("row", "kept")
     names, place = docs.columns, docs.columns.index(text_col)
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes) + "".join(f", `{c}` bigint" for c in counts or ())
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tabreg.llm.chunks import mix, spread, text_blocks
 from tabreg.llm.components import components
+from tabreg.llm.joins import sent_if_small
 from tabreg.llm.shingles import shingle_sets
 from tabreg.session import stored
 
@@ -173,7 +174,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     shared = F.pmod(F.xxhash64("group"), F.lit(8 * (1 + total // BLOCK_SHINGLES)))
     own = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
     placed = placed.select("doc_id", "group", "block", F.when(F.col("blocks") == 1, shared).otherwise(own).alias("unit"))
-    found = components(_links(rows.join(placed, "doc_id"), words, percent))
+    members = rows.join(sent_if_small(stored(placed, "units"), row_bytes=32), "doc_id")
+    found = components(_links(members, words, percent))
     labels = classes.join(found, classes["least"] == found["node"], "left").select(*same, F.coalesce("component", "least").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.join(labels, same, "left").select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

@@ -29,10 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.html_text import AROUND, UNREAD, Element, parse
+from tabreg.llm.joins import sent_if_small
 from tabreg.session import stored
 
-#: Wrappers of all sites together are sent to every task up to this size, and joined by host beyond it.
-SENT_BYTES = 64 << 20
 #: Wrappers of one host that one task merges at first.
 SHARES = 64
 _LONGEST_GROUP = 3
@@ -246,8 +245,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             yield pa.RecordBatch.from_arrays([batch["host"], pa.array(found, pa.string())], ["host", "rule"])
 
     sites = stored(site_wrappers(rows).mapInArrow(rules, "host string, rule string"), "site-rules")
-    size = sites.agg(F.sum(F.octet_length("host") + F.octet_length("rule"))).first()[0] or 0
-    joined = rows.join(F.broadcast(sites) if size <= SENT_BYTES else sites, "host", "left")
+    width = sites.agg(F.max(F.octet_length("host") + F.octet_length("rule"))).first()[0] or 0
+    joined = rows.join(sent_if_small(sites, width), "host", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
