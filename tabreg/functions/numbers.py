@@ -42,7 +42,7 @@ MISSING_TOKENS = [
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY_PATTERN = r"^(?i)([+-]?)(inf|infinity)$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def is_missing_token(col: Column) -> Column:

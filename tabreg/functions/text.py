@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 # group, record and unit separators U+001C..U+001F, which Python also strips.
 OUTER_SPACE_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
-# Runs of letters and runs of everything else; a letter run is title-cased.
-LETTER_RUN_PATTERN = r"(\p{L}+|\P{L}+)"
+# Runs of characters that have a case, and runs of all others; the first kind is title-cased.
+CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
+LETTER_RUN_PATTERN = rf"([{CASED}]+|[^{CASED}]+)"
 
 # The category that missing text becomes before grouping or training.
 MISSING_CATEGORY = "Nan"
@@ -49,7 +50,7 @@ def _title_runs(col: Column) -> Column:
 
 
 def title_case(col: Column) -> Column:
-    """Title-case each run of letters; other characters are kept as they are."""
+    """Title-case each run of characters that have a case; other characters are kept as they are."""
     return _title_runs(col)
 
 

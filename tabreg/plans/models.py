@@ -28,22 +28,12 @@ def evaluation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.where(F.col("price_m").isNotNull() & ~F.isnan("price_m"))
 
 
-_CHECKED: dict[tuple, list] = {}
-
-
 def checked_ensemble(spark: SparkSession, base_dir: str, bundle_id: int):
-    """Compile a bundle after its structural check; stop if it is missing or invalid.
-
-    The check result is kept for the life of the process, keyed by the files
-    the bundle tables were read from.
-    """
+    """Compile a bundle after its structural check; stop if it is missing or invalid."""
     tables = bundle_tables(spark, base_dir)
-    key = (tuple(tables.bundles.inputFiles()), tuple(tables.nodes.inputFiles()), int(bundle_id))
-    if key not in _CHECKED:
-        _CHECKED[key] = model_audit.validate_bundles(
-            tables.bundles.where(F.col("bundle_id") == bundle_id), tables.nodes.where(F.col("bundle_id") == bundle_id)
-        ).collect()
-    check = _CHECKED[key]
+    check = model_audit.validate_bundles(
+        tables.bundles.where(F.col("bundle_id") == bundle_id), tables.nodes.where(F.col("bundle_id") == bundle_id)
+    ).collect()
     if not check:
         raise BundleError(f"bundle {bundle_id} is missing")
     if not check[0]["is_valid"]:

@@ -2,8 +2,7 @@
 
 A bundle is a model of fixed size (its trees), independent of how much data
 it scores.  Loading one collects only that bundle's node rows to the Spark
-driver after checking their count against ``max_nodes``, compiles them into
-flat NumPy arrays (``TreeEnsemble``) and ships those to executors with the
+driver, compiles them into flat NumPy arrays (``TreeEnsemble``) and ships those to executors with the
 scoring function.
 """
 
@@ -17,11 +16,9 @@ from pyspark.sql import functions as F
 from tabreg.operators.trees import TreeEnsemble, compile_ensemble
 from tabreg.sources.tables import read_table
 
-MAX_NODES = 5_000_000
-
 
 class BundleError(RuntimeError):
-    """A bundle is missing, oversized or structurally invalid."""
+    """A bundle is missing or structurally invalid."""
 
 
 @dataclass
@@ -34,32 +31,15 @@ def bundle_tables(spark: SparkSession, base_dir: str) -> BundleTables:
     return BundleTables(read_table(spark, base_dir, "model_bundles"), read_table(spark, base_dir, "model_nodes"))
 
 
-_COMPILED: dict[tuple, TreeEnsemble] = {}
-
-
-def load_ensemble(tables: BundleTables, bundle_id: int, max_nodes: int = MAX_NODES) -> TreeEnsemble:
-    """Compile one bundle into arrays; raise ``BundleError`` if absent or too large.
-
-    Compiled bundles are kept for the life of the process, keyed by the
-    files the two tables were read from.
-    """
-    key = (tuple(tables.bundles.inputFiles()), tuple(tables.nodes.inputFiles()), int(bundle_id), max_nodes)
-    if key not in _COMPILED:
-        _COMPILED[key] = _compile(tables, bundle_id, max_nodes)
-    return _COMPILED[key]
-
-
-def _compile(tables: BundleTables, bundle_id: int, max_nodes: int) -> TreeEnsemble:
+def load_ensemble(tables: BundleTables, bundle_id: int) -> TreeEnsemble:
+    """Compile one bundle, as its tables are now, into arrays; raise ``BundleError`` if it is absent."""
     meta = tables.bundles.where(F.col("bundle_id") == bundle_id).limit(2).collect()
     if len(meta) != 1:
         raise BundleError(f"bundle {bundle_id}: expected one metadata row, found {len(meta)}")
     nodes = tables.nodes.where(F.col("bundle_id") == bundle_id).dropDuplicates(["tree_id", "node_id"])
-    n = nodes.count()
-    if n == 0:
-        raise BundleError(f"bundle {bundle_id}: no nodes")
-    if n > max_nodes:
-        raise BundleError(f"bundle {bundle_id}: {n} nodes exceed the limit of {max_nodes}")
     pdf = nodes.drop("bundle_id").toPandas()
+    if pdf.empty:
+        raise BundleError(f"bundle {bundle_id}: no nodes")
     m = meta[0].asDict(recursive=True)
     feats = sorted(m["features"], key=lambda f: f["position"])
     return compile_ensemble(

@@ -1,6 +1,7 @@
 """Training, export and explanation of MLlib models on small grids."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabreg.operators import export, scoring, train
@@ -17,8 +18,11 @@ def _small_fit(spark, base_dir, family="boosted", params=None):
     return rows, model
 
 
-def test_exported_bundle_scores_and_explains_like_the_model(spark, sf001):
-    rows, model = _small_fit(spark, sf001)
+@pytest.mark.parametrize("family", ["boosted", "forest"])
+def test_exported_bundle_scores_and_explains_like_the_model(spark, sf001, family):
+    # Both models are loaded under one id, one after the other.
+    forest = {"trees": 5, "depth": 4, "max_features": "all", "seed": 42}
+    rows, model = _small_fit(spark, sf001, family, forest if family == "forest" else None)
     bundle, nodes = export.to_bundle_tables(spark, model, bundle_id=7, training_rows=0)
     ens = load_ensemble(BundleTables(bundle.cache(), nodes.cache()), 7)
     scored = train.predict(model, rows).select("listing_id", "scraped_at", "predicted", *training.FEATURES)
