@@ -13,8 +13,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -27,15 +28,12 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
 
     A null is an empty text.  A text longer than ``size`` is a block of its own.
     """
-    texts = [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
-    first = held = 0
-    for row, text in enumerate(texts):
-        if held and held + len(text) > size:
-            yield first, texts[first:row]
-            first, held = row, 0
-        held += len(text) + 1
-    if first < len(texts):
-        yield first, texts[first:]
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    first = done = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield first, [t or b"" for t in column.slice(first, last - first).cast(pa.binary()).to_pylist()]
+        first, done = last, ends[last - 1]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -71,7 +69,7 @@ class ByteHasher:
         i = 0
         while i < len(starts):
             low = starts[i]
-            j = max(i + 1, int(np.searchsorted(ends, low + BLOCK_BYTES // 4, "right")))
+            j = max(i + 1, int(np.searchsorted(ends, low + BLOCK_BYTES, "right")))
             part = data[low : ends[j - 1]]
             self._grow(len(part) + 1)
             sums = np.zeros(len(part) + 1, np.uint64)
