@@ -102,7 +102,7 @@ class ChunkCache:
     depend on what is held.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[Sequence[int]]], dtype: str, places: int = 1 << 22, most_values: int = 1 << 25) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], list[Sequence[int]]], dtype: str, places: int = 1 << 21, most_values: int = 1 << 23) -> None:
         self.compute, self.dtype, self.places, self.most_values = compute, dtype, places, most_values
         self.clear()
 
