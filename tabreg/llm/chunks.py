@@ -14,8 +14,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
+#: Bytes that are hashed at once, unless one span is longer; few enough to stay in a core's cache.
+HASHED_BYTES = 1 << 17
+#: Most rows that Spark hands to a worker at once where rows hold texts.
+BATCH_ROWS = 1000
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -23,6 +28,18 @@ _INVERSE = pow(_FACTOR, -1, 1 << 64)
 WHITE = b" \t\n\x0b\x0c\r"
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``rows.mapInArrow(function, schema)`` in batches that stay small though rows hold whole texts.
+
+    The batch size is a setting of the session; a larger one is lowered to
+    ``BATCH_ROWS`` and stays so, since Spark reads it when the job runs.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
 def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a text column into (first row, UTF-8 texts) blocks of about ``size`` bytes.
 
@@ -69,7 +86,7 @@ class ByteHasher:
         i = 0
         while i < len(starts):
             low = starts[i]
-            j = max(i + 1, int(np.searchsorted(ends, low + BLOCK_BYTES, "right")))
+            j = max(i + 1, int(np.searchsorted(ends, low + HASHED_BYTES, "right")))
             part = data[low : ends[j - 1]]
             self._grow(len(part) + 1)
             sums = np.zeros(len(part) + 1, np.uint64)

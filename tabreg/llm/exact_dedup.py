@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import WHITE, text_blocks
+from tabreg.llm.chunks import WHITE, map_texts, text_blocks
 from tabreg.session import stored
 
 #: Fingerprints that one filter holds before it is passed on.
@@ -52,7 +52,7 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     }
                 )
 
-    return rows.mapInArrow(digest, f"doc_id {dict(rows.dtypes)['doc_id']}, n_chars bigint, fingerprint bigint, text_sha256 string")
+    return map_texts(rows, digest, f"doc_id {dict(rows.dtypes)['doc_id']}, n_chars bigint, fingerprint bigint, text_sha256 string")
 
 
 def _counted(prints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import WHITE, text_blocks
+from tabreg.llm.chunks import WHITE, map_texts, text_blocks
 from tabreg.llm.joins import sent_if_small
 from tabreg.session import stored
 
@@ -56,7 +56,7 @@ def line_keys(docs: DataFrame) -> DataFrame:
                 columns = [batch["doc_id"].take(held), batch["text_hash"].take(held), pa.array(keys, pa.binary()), pa.array(places, pa.int32()), pa.array(sizes, pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "key", "line", "n_lines"])
 
-    return docs.mapInArrow(read, _LINE.format(dict(docs.dtypes)["doc_id"]))
+    return map_texts(docs, read, _LINE.format(dict(docs.dtypes)["doc_id"]))
 
 
 class _Run:
@@ -179,7 +179,7 @@ def without_lines(docs: DataFrame, maps: DataFrame, id_col: str = "doc_id", text
                 more = [pa.array(before, pa.int64()), pa.array(dropped, pa.int64())] if counts else []
                 yield pa.RecordBatch.from_arrays([*rows, *more], [*names, *(counts or ())])
 
-    return joined.mapInArrow(cut, schema)
+    return map_texts(joined, cut, schema)
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

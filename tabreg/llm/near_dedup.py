@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import mix, spread, text_blocks
+from tabreg.llm.chunks import map_texts, mix, spread, text_blocks
 from tabreg.llm.components import components
 from tabreg.llm.joins import sent_if_small
 from tabreg.llm.shingles import shingle_sets
@@ -80,7 +80,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     }
                 )
 
-    return docs.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, halves array<bigint>")
+    return map_texts(docs, sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, halves array<bigint>")
 
 
 def _candidate_groups(sets: DataFrame, halves: int) -> DataFrame:

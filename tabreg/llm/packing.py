@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import text_blocks
+from tabreg.llm.chunks import map_texts, text_blocks
 from tabreg.llm.token_files import with_end_ids
 from tabreg.llm.word_ids import word_encoder
 from tabreg.session import stored
@@ -58,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                     }
                 )
 
-    return rows.mapInArrow(cut, f"doc_id {dict(rows.dtypes)['doc_id']}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return map_texts(rows, cut, f"doc_id {dict(rows.dtypes)['doc_id']}, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import text_blocks
+from tabreg.llm.chunks import map_texts, text_blocks
 from tabreg.llm.pieces import PieceCounter, PieceVocabulary, piece_vocabulary
 
 
@@ -60,7 +60,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                 ids = [np.concatenate([x, end]) for x in encoder.encode(texts)]
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(first, len(texts)), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
-    return rows.mapInArrow(encode, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>")
+    return map_texts(rows, encode, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -73,7 +73,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id", i
             texts = [library.decode(ids or []) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
 
-    return rows.mapInArrow(decode, f"doc_id {dict(rows.dtypes)['doc_id']}, text string")
+    return map_texts(rows, decode, f"doc_id {dict(rows.dtypes)['doc_id']}, text string")
 
 
 def piece_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,4 +96,4 @@ def piece_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                     }
                 )
 
-    return rows.mapInArrow(digest, f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return map_texts(rows, digest, f"doc_id {dict(rows.dtypes)['doc_id']}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import spread, text_blocks
+from tabreg.llm.chunks import map_texts, spread, text_blocks
 from tabreg.llm.word_ids import word_encoder
 
 BLOCK = 256
@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     kind = dict(rows.dtypes)["doc_id"]
-    packed = ordered.mapInArrow(pack, f"shard int, before bigint, doc_ids array<{kind}>, lengths array<bigint>, {_PACKED}")
+    packed = map_texts(ordered, pack, f"shard int, before bigint, doc_ids array<{kind}>, lengths array<bigint>, {_PACKED}")
     packed.write.parquet(path)
 
 

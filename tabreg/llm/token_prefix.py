@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import sums_by_row, text_blocks
+from tabreg.llm.chunks import map_texts, sums_by_row, text_blocks
 from tabreg.llm.pieces import SPACE, PieceCounter, PieceVocabulary, piece_vocabulary
 
 _MOST_PAIRS = 1 << 20
@@ -111,7 +111,7 @@ def prefix_token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id"
                     columns["prefix_changes"] = pa.array([changes[b - n : b].tobytes() for b, n in zip(ends.tolist(), sizes.tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(count, f"doc_id {kind}, n_bytes bigint, n_tokens bigint" + ", prefix_changes binary" * tables)
+    return map_texts(rows, count, f"doc_id {kind}, n_bytes bigint, n_tokens bigint" + ", prefix_changes binary" * tables)
 
 
 def longest_prefix(changes: bytes, budget: int) -> int:
@@ -137,4 +137,4 @@ def fit_to_budget(docs: DataFrame, model_path: str, budget: int, id_col: str = "
                 cut = [t.decode()[: longest_prefix(changes[b - n : b].tobytes(), budget)] for t, b, n in zip(texts, ends, sizes.tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(first, len(texts)), "text": pa.array(cut, pa.string())})
 
-    return rows.mapInArrow(fit, f"doc_id {kind}, text string")
+    return map_texts(rows, fit, f"doc_id {kind}, text string")

@@ -25,7 +25,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import ByteHasher, sums_by_row, text_blocks
+from tabreg.llm.chunks import ByteHasher, map_texts, sums_by_row, text_blocks
 from tabreg.session import stored
 
 #: Most labelled texts that the word list, and the trees, are fitted on.
@@ -163,7 +163,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nd
     totals = chosen.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = (int(t or 0) for t in totals)
     labelled = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    counts = labelled.mapInArrow(count, "stem bigint, toxic bigint, clean bigint").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = map_texts(labelled, count, "stem bigint, toxic bigint, clean bigint").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     often = counts.where(F.col("toxic") >= max(3, 0.02 * toxic)).withColumn("score", ratio).where("score > 2.3")
     rows = often.orderBy(F.desc("toxic"), "stem").limit(LEXICON_SIZE).select("stem", "score").collect()
@@ -192,7 +192,7 @@ class ToxicityModel:
                     found = list(text_features(texts, stems, scores))
                     yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "features"])
 
-        return rows.mapInArrow(read, f"doc_id {dict(rows.dtypes)['doc_id']}, features array<double>")
+        return map_texts(rows, read, f"doc_id {dict(rows.dtypes)['doc_id']}, features array<double>")
 
     def score(self, features: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, 0 to 1, from the features."""

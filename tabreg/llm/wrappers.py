@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.llm.chunks import map_texts
 from tabreg.llm.html_text import AROUND, UNREAD, Element, parse
 from tabreg.llm.joins import sent_if_small
 from tabreg.session import stored
@@ -222,7 +223,7 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
         return pa.Table.from_batches([_wrapper_rows(known)])
 
     schema = "host string, wrapper string, n_pages bigint, share int"
-    found = pages.select("host", "html").mapInArrow(infer, schema)
+    found = map_texts(pages.select("host", "html"), infer, schema)
     return found.groupBy("host", "share").applyInArrow(join, schema).groupBy("host").applyInArrow(join, schema).drop("share")
 
 
@@ -254,4 +255,4 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kinds = dict(rows.dtypes)
-    return joined.select("page_id", "url", "html", "rule").mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
+    return map_texts(joined.select("page_id", "url", "html", "rule"), extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
