@@ -10,7 +10,7 @@ distributed running sum rather than from one task per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,13 +183,19 @@ def exact_percentiles(long: DataFrame, quantiles: list[float]) -> DataFrame:
     return wide.select("column_name", *[F.col(str(i)).alias(f"q{i}") for i in range(len(quantiles))])
 
 
+def _per_column(stats: DataFrame, cols: list[str]) -> DataFrame:
+    """``stats`` with a row for every column; one without values has ``n`` 0 and no statistics."""
+    names = stats.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+
+
 def quantile_bounds(df: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:
     """Exact ``lo`` and ``hi`` percentiles per column, with the count of values used."""
     long = numeric_long(df, cols)
     counts = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
     pct = exact_percentiles(long, [lo, hi])
-    return counts.join(pct, "column_name").select(
-        "column_name", F.col("n").cast("bigint"), F.col("q0").alias("lower"), F.col("q1").alias("upper")
+    return _per_column(counts.join(pct, "column_name"), cols).select(
+        "column_name", "n", F.col("q0").alias("lower"), F.col("q1").alias("upper")
     )
 
 
@@ -198,17 +204,18 @@ def approx_quantile_bounds(
 ) -> DataFrame:
     """Greenwald-Khanna bounds (``percentile_approx``): actual values, rank error below 1/accuracy."""
     long = numeric_long(df, cols)
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
+    bounds = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", F.array(F.lit(lo), F.lit(hi)), accuracy).alias("__p"),
-    ).select("column_name", "n", F.col("__p")[0].alias("lower"), F.col("__p")[1].alias("upper"))
+    )
+    return _per_column(bounds, cols).select("column_name", "n", F.col("__p")[0].alias("lower"), F.col("__p")[1].alias("upper"))
 
 
 def describe(df: DataFrame, cols: list[str], percentiles=(0.01, 0.05, 0.5, 0.95, 0.99)) -> DataFrame:
     """Count, mean, sample std, min, interpolated percentiles and max per column."""
     long = numeric_long(df, cols)
     stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
@@ -216,7 +223,7 @@ def describe(df: DataFrame, cols: list[str], percentiles=(0.01, 0.05, 0.5, 0.95,
     )
     pct = exact_percentiles(long, list(percentiles))
     names = [f"p{int(round(q * 100)):02d}" for q in percentiles]
-    return stats.join(pct, "column_name").select(
+    return _per_column(stats.join(pct, "column_name"), cols).select(
         "column_name",
         "n",
         "mean",
@@ -247,13 +254,19 @@ def variant_report(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def positions_within(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: each row's 0-based position among the rows of its ``key``, in ``order``; no task holds a whole key."""
+    ranked = global_rank(df, [F.col(key), *order], "__g")
+    starts = ranked.groupBy(key).agg(F.min("__g").alias("__start"))
+    position = (F.col("__g") - F.col("__start")).cast("int")
+    return ranked.join(F.broadcast(starts), key).withColumn(name, position).drop("__g", "__start")
+
+
 def vocabulary(df: DataFrame, cols: list[str], fallbacks: dict[str, list[str]]) -> DataFrame:
     """Sorted distinct clean values per column; fixed fallbacks where a column has none."""
     spark = df.sparkSession
     values = text_long(df, cols).distinct()
-    ranked = values.withColumn(
-        "position", (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1).cast("int")
-    ).select("column_name", "position", "value", F.lit(False).alias("is_fallback"))
+    ranked = positions_within(values, "column_name", [F.col("value")], "position").select("column_name", "position", "value", F.lit(False).alias("is_fallback"))
     rows = [(c, i, v) for c in cols for i, v in enumerate(fallbacks.get(c, []))]
     fb = spark.createDataFrame(rows, "column_name string, position int, value string").withColumn(
         "is_fallback", F.lit(True)

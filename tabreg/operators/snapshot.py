@@ -72,11 +72,13 @@ def _priority():
     )
 
 
+def _winner():
+    return F.max_by(F.struct("scraped_at", "source", "file_name", "line_no", *SNAPSHOT_VALUES), _priority()).alias("__w")
+
+
 def merge_candidates(candidates: DataFrame) -> DataFrame:
     """Winning candidate per listing_id (with its priority key), as a snapshot table."""
-    return candidates.groupBy("listing_id").agg(
-        F.max_by(F.struct("scraped_at", "source", "file_name", "line_no", *SNAPSHOT_VALUES), _priority()).alias("__w")
-    ).select("listing_id", "__w.*")
+    return candidates.groupBy("listing_id").agg(_winner()).select("listing_id", "__w.*")
 
 
 def seen_versions(candidates: DataFrame) -> DataFrame:
@@ -91,5 +93,6 @@ def snapshot_view(winners: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def upsert_snapshot(candidates: DataFrame) -> DataFrame:
-    """Snapshot of all candidates in one merge."""
-    return snapshot_view(merge_candidates(candidates), seen_versions(candidates))
+    """Snapshot of all candidates in one pass over them."""
+    merged = candidates.groupBy("listing_id").agg(_winner(), F.count_distinct("scraped_at").alias("versions"))
+    return merged.select("listing_id", "__w.*", "versions").select(*SNAPSHOT_COLUMNS)

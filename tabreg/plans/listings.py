@@ -7,7 +7,7 @@ need one small action, such as a count, to size their output).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.text import clean_columns
@@ -204,12 +204,8 @@ def encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     levels = long.groupBy(F.col("column_name").alias("feature"), F.col("value").alias("level")).agg(
         F.count(F.lit(1)).cast("bigint").alias("train_rows")
     )
-    w = Window.partitionBy("feature").orderBy(F.col("train_rows").desc(), F.col("level").asc())
-    indexed = levels.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
+    indexed = profile.positions_within(levels, "feature", [F.col("train_rows").desc(), F.col("level").asc()], "index")
     unseen = levels.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("index")).select(
         "feature", F.lit(None).cast("string").alias("level"), "index", F.lit(0).cast("bigint").alias("train_rows")
     )
     return indexed.select("feature", "level", "index", "train_rows").unionByName(unseen)
-
-
-NUMERIC = NUMERIC_FEATURES

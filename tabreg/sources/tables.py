@@ -66,21 +66,24 @@ def read_csv_table(
     path: str,
     schema: T.StructType,
     rename: dict[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headed CSV file with a declared schema.
+    """Read headed CSV files with a declared schema, matching columns by name.
 
     Every column is read as text first; missing-value tokens become NULL;
     numeric columns are parsed with the strict number rules and integral
     ones keep only whole values.  ``rename`` maps file headers to column
-    names of ``schema``.
+    names of ``schema``.  All files of a path share one header; a file whose
+    columns stand in another order is refused.  Set ``multi_line`` for values
+    that hold line breaks; each file is then read by one task.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
-        .csv(path, schema=text_schema if not rename else None)
+        .csv(path)
     )
     if rename:
         raw = raw.withColumnsRenamed(rename)
@@ -107,8 +110,8 @@ def load_reference(
 ) -> DataFrame | None:
     """Optional lookup table for dropdowns and range checks.
 
-    Reads a Parquet table, cleans whichever text columns exist and casts
-    whichever numeric ones exist to double.  Returns None only when the path
+    Reads a Parquet table, cleans whichever text columns exist and turns
+    whichever numeric ones exist into doubles, NULL where a text is no number.  Returns None only when the path
     does not exist; any other failure is raised.
     """
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -117,5 +120,5 @@ def load_reference(
         return None
     df = spark.read.parquet(path)
     cols = {c: clean_text(F.col(c)) for c in text_cols if c in df.columns}
-    cols.update({c: F.col(c).cast("double") for c in numeric_cols if c in df.columns})
+    cols.update({c: parse_number(F.col(c).cast("string")) for c in numeric_cols if c in df.columns})
     return df.withColumns(cols)

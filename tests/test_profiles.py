@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tabreg.operators import profile
 from tabreg.plans import listings
 
 
@@ -33,3 +34,11 @@ def test_approx_bounds_are_values_near_the_exact_rank(spark, data_root):
             ranks = [i for i, v in enumerate(vals) if v == got]
             assert ranks, "bound is not one of the values"
             assert min(abs(i - target) for i in ranks) <= 0.001 * n
+
+
+def test_columns_without_values_keep_their_row(spark):
+    df = spark.createDataFrame([(1.0, None), (3.0, float("nan"))], "a double, b double")
+    for profiled in (profile.describe, profile.quantile_bounds, profile.approx_quantile_bounds):
+        rows = {r["column_name"]: r for r in profiled(df, ["a", "b"]).collect()}
+        assert (rows["a"]["n"], rows["b"]["n"]) == (2, 0)
+        assert all(v is None for v in rows["b"][2:])

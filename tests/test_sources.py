@@ -64,3 +64,17 @@ def test_saved_model_predicts_the_same(spark, data_root):
     imp = train.trained_importances(model).collect()
     assert abs(sum(r["importance"] for r in imp) - 1.0) < 1e-9
     assert [r["rank"] for r in imp] == list(range(1, len(imp) + 1))
+
+
+def test_csv_columns_are_matched_by_name(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "listings.csv")
+    with open(path, "w") as fh:
+        fh.write("model,brand,price_m\nAxio,Toyota,4.5\n")  # made up for the test
+    schema = T.StructType([T.StructField("brand", T.StringType()), T.StructField("model", T.StringType()), T.StructField("price_m", T.DoubleType())])
+    assert [tuple(r) for r in read_csv_table(spark, path, schema).collect()] == [("Toyota", "Axio", 4.5)]
+
+
+def test_reference_numbers_that_are_no_numbers_become_null(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="ref-"), "reference.parquet")
+    spark.createDataFrame([("toyota", "2015 model"), ("honda", "2018")], "brand string, year string").write.parquet(path)
+    assert {tuple(r) for r in load_reference(spark, path).collect()} == {("Toyota", None), ("Honda", 2018.0)}

@@ -54,3 +54,9 @@ def test_staged_rmse_ends_at_the_full_model(spark, sf001):
     rmse = scored.select(F.sqrt(F.avg((F.col("price_m") - F.col("predicted")) ** 2))).first()[0]
     assert len(curve) == 8
     assert abs(curve[-1] - rmse) <= 1e-9 * max(1.0, rmse)
+
+
+def test_folds_are_even_after_rows_were_left_out(spark, sf001):
+    rows = split_rows(spark, sf001, keep_rank=True).where("split_rank % 3 > 0")
+    sizes = [r["count"] for r in training.fold_frame(rows, 5).groupBy("fold").count().collect()]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
