@@ -59,6 +59,11 @@ def removal_set(counts: DataFrame, max_count: int = 3, keys=PAIR) -> DataFrame:
     return counts.where(F.col("n_rows") <= max_count).select(*keys)
 
 
+def training_pairs(listings: DataFrame, max_count: int = 3) -> DataFrame:
+    """Clean (brand, model) pairs with more than ``max_count`` rows: those of the training table."""
+    return brand_model_counts(listings).where(F.col("n_rows") > max_count).select(*PAIR)
+
+
 def mark_matches(df: DataFrame, other: DataFrame, keys=PAIR) -> DataFrame:
     """Left join tagging each row ``both`` when its keys occur in ``other``."""
     marker = other.select(*[F.col(k).alias(f"__m_{k}") for k in keys]).distinct().withColumn("__hit", F.lit(True))

@@ -19,16 +19,20 @@ from tabreg.functions.text import clean_text
 from tabreg.operators.trees import TreeEnsemble
 
 
+#: Most rows that one task explains.
+TASK_ROWS = 20_000
+
+
 def spread(df: DataFrame, keys: list[str], per_core: int = 4) -> DataFrame:
     """Hash-partition rows on ``keys`` into enough tasks for a CPU-heavy Python stage.
 
     Adaptive execution packs small inputs into few partitions by size; a
     stage whose cost is per row rather than per byte needs the rows spread
-    over every core.  An explicit partition count is left as it is by
-    adaptive coalescing.
+    over every core, and in more tasks the more rows there are.  An explicit
+    partition count is left as it is by adaptive coalescing.
     """
     n = df.sparkSession.sparkContext.defaultParallelism * per_core
-    return df.repartition(n, *keys)
+    return df.repartition(max(n, -(-df.count() // TASK_ROWS)), *keys)
 
 
 def feature_struct(ens: TreeEnsemble, df: DataFrame, clean: bool = True) -> Column:

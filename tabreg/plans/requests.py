@@ -10,7 +10,7 @@ from tabreg.operators import groups, profile, requests, scoring
 from tabreg.plans.listings import listings
 from tabreg.plans.models import SERVED_BUNDLE, checked_ensemble
 from tabreg.sources.bundles import bundle_tables, load_ensemble
-from tabreg.sources.tables import read_table
+from tabreg.sources.tables import append_new, read_table
 
 CURRENT_YEAR = 2026
 OLD_BUNDLE = 4
@@ -69,7 +69,7 @@ def flag_request_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct clean (brand, model) pairs of the training table."""
-    return groups.prepare_training_listings(listings(spark, base_dir)).select("brand", "model").distinct()
+    return groups.training_pairs(listings(spark, base_dir))
 
 
 def unseen_request_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,9 +151,8 @@ def quote_price_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_quotes(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Write the quotes table and return it as read back."""
-    quote_price_requests(spark, base_dir).write.parquet(out_path)
-    return spark.read.parquet(out_path)
+    """Add quotes of new requests to the table at ``out_path``, and return it; requests quoted there stay as they are."""
+    return append_new(quote_price_requests(spark, base_dir), out_path, ["request_id"])
 
 
 def quote_summary_by_pair(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tabreg.functions.numbers import is_missing_token, parse_number
 from tabreg.functions.text import clean_text
+from tabreg.sources import fs
 
 LISTING_COLUMNS = [
     "listing_id",
@@ -122,3 +123,17 @@ def load_reference(
     cols = {c: clean_text(F.col(c)) for c in text_cols if c in df.columns}
     cols.update({c: parse_number(F.col(c).cast("string")) for c in numeric_cols if c in df.columns})
     return df.withColumns(cols)
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the Parquet table at ``path`` lacks, and return the table.
+
+    The table is created if it is absent.  Null keys equal each other.
+    """
+    spark = rows.sparkSession
+    new = rows
+    if fs.exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).select([F.col(k).alias(f"__held_{k}") for k in keys])
+        new = rows.join(held, [F.col(k).eqNullSafe(F.col(f"__held_{k}")) for k in keys], "left_anti")
+    new.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -153,3 +153,39 @@ def test_broken_nodes_end_the_walk_and_explanations_stay_additive(spark, data_ro
     assert np.allclose(phi.sum(axis=1) + ens.base_value + ens.expected_value, pred, atol=1e-9)
     check = {r["bundle_id"]: r for r in model_audit.validate_bundles(tables.bundles, tables.nodes).collect()}
     assert not check[1]["is_valid"]
+
+
+def _check_made_up_tree(spark, sf001, nodes):
+    """The check's row for a bundle of one tree, given (node_id, left_child, right_child) made up for the test."""
+    tables = bundle_tables(spark, sf001)
+    bundle = tables.bundles.where("bundle_id = 3").withColumn("n_trees", F.lit(1))
+    rows = spark.createDataFrame(nodes, "node_id int, left_child int, right_child int")
+    inner = F.col("left_child").isNotNull()
+    rows = rows.select(
+        F.lit(3).cast("bigint").alias("bundle_id"),
+        F.lit(0).alias("tree_id"),
+        "*",
+        F.when(inner, "year").alias("feature"),
+        F.when(inner, 2000.0).alias("threshold"),
+        F.lit(None).cast("array<string>").alias("left_categories"),
+        F.when(~inner, 1.0).alias("value"),
+        F.lit(0.0).alias("cover"),
+    )
+    return model_audit.validate_bundles(bundle, rows).first()
+
+
+def test_bundle_check_follows_deep_trees_to_the_end(spark, sf001):
+    chain = [(2 * i, 2 * i + 1, 2 * i + 2) for i in range(70)]
+    leaves = [(2 * i + 1, None, None) for i in range(70)] + [(140, None, None)]
+    row = _check_made_up_tree(spark, sf001, chain + leaves)
+    assert (row["max_depth"], row["n_leaves"], row["problems"]) == (70, 71, [])
+
+
+def test_bundle_check_ends_on_trees_that_loop(spark, sf001):
+    row = _check_made_up_tree(spark, sf001, [(0, 1, 2), (1, 0, 0), (2, 3, 4), (3, None, None), (4, None, None)])
+    assert (row["max_depth"], row["problems"]) == (2, ["unreachable"])
+
+
+def test_bundle_check_takes_the_longest_way_to_a_shared_leaf(spark, sf001):
+    row = _check_made_up_tree(spark, sf001, [(0, 3, 1), (1, 3, 2), (2, None, None), (3, None, None)])
+    assert (row["max_depth"], row["problems"]) == (2, ["unreachable"])
