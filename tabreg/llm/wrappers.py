@@ -19,9 +19,11 @@ Rows are taken one by one, so repeated rows give repeated results.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -37,6 +39,10 @@ from tabreg.session import stored
 SHARES = 64
 _LONGEST_GROUP = 3
 _TEXT = "#text"
+#: Share of a site's pages that have a text which isn't part of their articles.
+_MOST = 0.8
+#: Pages that differ in a smaller share of their text are copies of one page.
+_COPIES = 0.02
 
 
 def is_around(tag: str, words: tuple[str, ...] | list[str], in_article: bool) -> bool:
@@ -49,8 +55,13 @@ def is_article(tag: str, words: tuple[str, ...] | list[str]) -> bool:
 
 
 # A wrapper is a list of items.  An item is a list: label, optional, repeated,
-# and for an element or a group of elements its own items, for a text its
-# constant (null for a slot) and the characters seen there.
+# for an element or a group of elements its own items, for a text its constant
+# (null for a slot) and the characters seen there, and last the pages that have it.
+
+
+def _constant(text: str) -> str:
+    """What a wrapper keeps of a text: a long one's length and hash, on two lines as no text is."""
+    return text if len(text) <= 200 else f"{len(text)}\n{blake2b(text.encode(), digest_size=16).hexdigest()}"
 
 
 def wrap(element: Element) -> list:
@@ -58,17 +69,18 @@ def wrap(element: Element) -> list:
     items = []
     for item in element.items:
         if isinstance(item, str):
-            items.append([_TEXT, False, False, item if len(item) <= 200 else None, len(item)])
+            items.append([_TEXT, False, False, _constant(item), len(item), 1])
         elif not is_around(item.tag, item.words, in_article=True):
-            items.append([item.label, False, False, wrap(item)])
+            items.append([item.label, False, False, wrap(item), 1])
     return _fold(items)
 
 
-def _merge_item(a: list, b: list) -> list:
+def _merge_item(a: list, b: list, same_pages: bool) -> list:
     flags = [a[0], a[1] or b[1], a[2] or b[2]]
+    pages = max(a[-1], b[-1]) if same_pages else a[-1] + b[-1]
     if a[0] == _TEXT:
-        return [*flags, a[3] if a[3] == b[3] else None, a[4] + b[4]]
-    return [*flags, merge(a[3], b[3])]
+        return [*flags, a[3] if a[3] == b[3] else None, a[4] + b[4], pages]
+    return [*flags, merge(a[3], b[3], same_pages), pages]
 
 
 def _fold(items: list) -> list:
@@ -79,22 +91,22 @@ def _fold(items: list) -> list:
             out.append(item)
             names = [x[0] for x in out[-2 * size :]]
             if len(names) == 2 * size and names[:size] == names[size:] and (size == 1 or len(set(names)) > 1):
-                again = [_merge_item(a, b) for a, b in zip(out[-2 * size : -size], out[-size:], strict=True)]
+                again = [_merge_item(a, b, same_pages=True) for a, b in zip(out[-2 * size : -size], out[-size:], strict=True)]
                 del out[-2 * size :]
                 out += [[x[0], x[1], True, *x[3:]] for x in again]
         items = out
     return items
 
 
-def merge(a: list, b: list) -> list:
-    """The wrapper of all pages that two wrappers describe."""
+def merge(a: list, b: list, same_pages: bool = False) -> list:
+    """The wrapper of all pages that two wrappers describe, or of two parts of the same pages."""
     names_a, names_b = [x[0] for x in a], [x[0] for x in b]
     if names_a == names_b:
-        return [_merge_item(x, y) for x, y in zip(a, b, strict=True)]
+        return [_merge_item(x, y, same_pages) for x, y in zip(a, b, strict=True)]
     out = []
     for kind, a1, a2, b1, b2 in SequenceMatcher(None, names_a, names_b, autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [_merge_item(x, y) for x, y in zip(a[a1:a2], b[b1:b2], strict=True)]
+            out += [_merge_item(x, y, same_pages) for x, y in zip(a[a1:a2], b[b1:b2], strict=True)]
         else:
             out += [[x[0], True, *x[2:]] for x in (*a[a1:a2], *b[b1:b2])]
     return _fold(out)
@@ -109,12 +121,12 @@ def as_expression(wrapper: list) -> str:
     return "".join(parts)
 
 
-def _differing(items: list) -> int:
-    """Characters of texts that aren't the same on every page."""
-    return sum((x[4] if x[3] is None or x[2] else 0) if x[0] == _TEXT else _differing(x[3]) for x in items)
+def _differing(items: list, most: float) -> int:
+    """Characters of texts that aren't the same on ``most`` pages or more."""
+    return sum((x[4] if x[3] is None or x[2] or x[5] < most else 0) if x[0] == _TEXT else _differing(x[3], most) for x in items)
 
 
-def article_path(wrapper: list) -> tuple[list[str], bool]:
+def article_path(wrapper: list, most: float) -> tuple[list[str], bool]:
     """Labels from the page down to the element that holds the article, and whether it is marked as one."""
     marked: list[tuple[int, list[str]]] = []
 
@@ -124,7 +136,7 @@ def article_path(wrapper: list) -> tuple[list[str], bool]:
                 tag, *words = item[0].split(".")
                 here = [*path, item[0]]
                 if is_article(tag, words):
-                    marked.append((_differing(item[3]), here))
+                    marked.append((_differing(item[3], most), here))
                 else:
                     look(item[3], here)
 
@@ -133,29 +145,34 @@ def article_path(wrapper: list) -> tuple[list[str], bool]:
         return max(marked, key=lambda m: m[0])[1], True
     path: list[str] = []
     while True:
-        total = _differing(wrapper)
-        best = max((x for x in wrapper if x[0] != _TEXT and not x[2]), key=lambda x: _differing(x[3]), default=None)
-        if best is None or not total or _differing(best[3]) < 0.7 * total:
+        total = _differing(wrapper, most)
+        best = max((x for x in wrapper if x[0] != _TEXT and not x[2]), key=lambda x: _differing(x[3], most), default=None)
+        if best is None or not total or _differing(best[3], most) < 0.7 * total:
             return path, False
         path.append(best[0])
         wrapper = best[3]
 
 
-def constants(wrapper: list) -> set[str]:
-    """Texts that every page of a site has at the same place."""
+def constants(wrapper: list, most: float) -> set[str]:
+    """Texts that ``most`` pages of a site or more have at the same place."""
     found: set[str] = set()
-    for label, optional, repeated, *rest in wrapper:
+    for label, _, repeated, *rest in wrapper:
+        if repeated:
+            continue
         if label != _TEXT:
-            found |= constants(rest[0]) if not repeated else set()
-        elif rest[0] is not None and not optional and not repeated:
+            found |= constants(rest[0], most)
+        elif rest[0] is not None and rest[2] >= most:
             found.add(rest[0])
     return found
 
 
 def rule(wrapper: list, pages: int) -> str:
     """What extraction needs to know of a site."""
-    path, marked = article_path(wrapper)
-    fixed = sorted(constants(wrapper)) if not marked and pages > 2 and _differing(wrapper) else []
+    most: float = max(2, math.ceil(_MOST * pages))
+    if _differing(wrapper, most) < _COPIES * _differing(wrapper, math.inf):
+        most = math.inf
+    path, marked = article_path(wrapper, most)
+    fixed = sorted(constants(wrapper, most)) if not marked and pages > 2 else []
     return json.dumps({"path": path, "marked": marked, "fixed": fixed}, ensure_ascii=False)
 
 
@@ -197,7 +214,7 @@ def main_text(html: str | None, site: str) -> str:
         if len(inner) != 1:
             break
         page = inner[0]
-    return "\n".join(line for line in _blocks(page, in_article=False) if line not in fixed)
+    return "\n".join(line for line in _blocks(page, in_article=False) if _constant(line) not in fixed)
 
 
 def site_wrappers(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,23 @@ def test_pages_of_a_site_give_their_articles(spark):
     assert found[20] == found[21] == ""
 
 
+def texts_of(spark, pages):
+    """The text of each page of one site."""
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_long_notices_of_a_site_are_not_its_articles(spark):
+    # Pages made up for the test: a notice longer than the articles, and a long passage that one page alone has.
+    page = "<div class='legal'><p>{1}</p></div><div class='text'><p>Story {0} is short but new</p>{2}</div>"
+    notice, passage = "All rights are reserved. " * 40, " ".join(["Only here."] * 30)
+    pages = [page.format(i, notice, f"<div><h2>More</h2><p>{passage}</p></div>" if i == 3 else "") for i in range(6)]
+    assert texts_of(spark, [*pages, ""]) == [f"Story {i} is short but new" + (f"\nMore\n{passage}" if i == 3 else "") for i in range(6)] + [""]
+    copies = [f"<div><p>{passage}</p></div><p>{i}</p>" for i in range(4)]
+    assert all(passage in text for text in texts_of(spark, copies))
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     rows = spark.createDataFrame([("a b\nc d", "c d\na b", "a b", "c d"), (None, "", "", "x")], "t string, u string, p string, q string")
     t, u, p, q = (fingerprint(F.col(c)) for c in "tupq")
