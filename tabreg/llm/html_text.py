@@ -14,12 +14,18 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold text of an article.
 UNREAD = frozenset("head title script style noscript template iframe object svg math canvas audio video map button select textarea input form nav footer aside dialog menu".split())
-#: Words in a class, id or role that mark what stands around an article.
-AROUND = frozenset(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay "
-    "newsletter subscribe subscription signup login sidebar sidenav widget widgets menu nav navbar navigation breadcrumb breadcrumbs footer masthead topbar toolbar "
-    "comment comments disqus reply replies respond discussion related recommended share sharing social pagination pager search skip complementary contentinfo".split()
+_ADVERTS = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion".split())
+#: Classes, ids and roles of what stands around an article with another text on every page.
+CHANGING = _ADVERTS | frozenset("comment comments disqus reply replies respond related recommended".split())
+#: Classes, ids and roles that often mark what stands around an article.
+AROUND = CHANGING | frozenset(
+    "banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login sidebar sidenav widget widgets "
+    "menu nav navbar navigation breadcrumb breadcrumbs footer masthead topbar toolbar discussion share sharing social pagination pager search skip complementary contentinfo".split()
 )
+#: Elements that no name marks so: articles and headings.
+_NEVER_AROUND = frozenset("article main h1 h2 h3 h4 h5 h6".split())
+#: Elements whose id names a part of the page; on others it is a place to link to.
+_NAMED_BY_ID = frozenset("div ul ol".split())
 #: What an open element of the first kind is closed by.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "option": {"select"}}
@@ -29,44 +35,63 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>|([^<]++|<)",
     re.I | re.S,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 @dataclass(slots=True)
 class Element:
-    """A block element: its name, what marks it, and its texts and elements in order."""
+    """A block element: its name, what marks it, its name from ``AROUND`` if any, and its texts and elements in order."""
 
     tag: str
     words: tuple[str, ...] = ()
+    around: str = ""
     items: list = field(default_factory=list)
 
     @property
     def label(self) -> str:
-        return ".".join((self.tag, *self.words))
+        return f"{self.tag}!{self.around}" if self.around else ".".join((self.tag, *self.words))
 
 
-def _words(attributes: str) -> tuple[str, ...]:
-    if "=" not in attributes:
-        return ()
-    found = " ".join("".join(m) for m in _NAMED.findall(attributes))
-    return tuple(dict.fromkeys(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower())))
+def _marks(tag: str, attributes: str) -> tuple[tuple[str, ...], str]:
+    """The words of an element's class, id and role, and which whole name among these is in ``AROUND``.
+
+    Those of a whole page tell its kind or layout, so they don't count.
+    """
+    if "=" not in attributes or tag in ("html", "body"):
+        return (), ""
+    found = [(kind.lower(), "".join(value)) for kind, *value in _NAMED.findall(attributes)]
+    text = " ".join(value for _, value in found)
+    words = tuple(dict.fromkeys(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", text).lower())))
+    if tag in _NEVER_AROUND or "main" in words and "content" in words:
+        return words, ""
+    names = [n for kind, value in found if kind != "id" or tag in _NAMED_BY_ID for n in value.lower().split() if n in AROUND]
+    return words, next((n for n in names if n in CHANGING), names[0] if names else "")
 
 
 def parse(html: str) -> Element:
-    """The blocks of a page; character references are decoded and white space is one space."""
+    """The blocks of a page; character references are decoded and white space is one space.
+
+    An inline element with a name from ``AROUND`` is part of the sentence it
+    stands in, unless it is an advert.  A block of nothing else has its name.
+    """
     root = Element("page")
-    stack, text, muted = [root], [], []
+    stack, text, named = [root], [], []
+    around, plain = "", False
 
     def end_block() -> None:
+        nonlocal around, plain
         if text:
             if line := " ".join(unescape("".join(text)).split()):
-                stack[-1].items.append(line)
+                stack[-1].items.append(line if plain or not around else Element("span", (), around, [line]))
             text.clear()
+        around, plain = "", False
 
     for match in _TOKEN.finditer(html):
         raw = match[5]
         if raw is not None:
-            if not muted:
+            if not named:
+                plain = plain or not raw.isspace()
+            if not named or around not in _ADVERTS:
                 text.append(raw)
             continue
         if match[3] is None:
@@ -75,12 +100,12 @@ def parse(html: str) -> Element:
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
-            elif muted and tag == muted[0]:
-                muted = muted[1:] if closing else [tag, *muted]
-            elif not closing and not muted and tag != "img" and AROUND.intersection(_words(match[4])):
-                muted = [tag]
+            elif named and tag == named[0]:
+                named = named[1:] if closing else [tag, *named]
+            elif not closing and not named and tag != "img" and (name := _marks(tag, match[4])[1]):
+                named, around = [tag], name
             continue
-        muted = []
+        named = []
         end_block()
         if closing:
             names = [e.tag for e in stack]
@@ -95,7 +120,7 @@ def parse(html: str) -> Element:
             if tag in _CLOSED_BY.get(stack[i].tag, ()):
                 del stack[i:]
                 break
-        element = Element(tag, _words(match[4]))
+        element = Element(tag, *_marks(tag, match[4]))
         stack[-1].items.append(element)
         if tag not in VOID and not match[4].endswith("/"):
             stack.append(element)

@@ -9,8 +9,10 @@ per host is left in the end.
 
 The wrapper tells which element holds the article: one that says so, or else
 the one with most of the text that differs from page to page.  The text of a
-page is what it has there, without what is marked as standing around an
-article.
+page is what it has there, without what stands around an article.  Inside an
+article, a class such as "notice" marks such an element only if the site's other
+pages bear it out: they have the same text there, or for adverts, comments and
+the like, the same kind of element.
 
 Null pages have an empty text.  Pages whose address has no host form one site.
 Rows are taken one by one, so repeated rows give repeated results.
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.chunks import map_texts
-from tabreg.llm.html_text import AROUND, UNREAD, Element, parse
+from tabreg.llm.html_text import CHANGING, UNREAD, Element, parse
 from tabreg.llm.joins import sent_if_small
 from tabreg.session import stored
 
@@ -45,9 +47,17 @@ _MOST = 0.8
 _COPIES = 0.02
 
 
-def is_around(tag: str, words: tuple[str, ...] | list[str], in_article: bool) -> bool:
-    """Whether an element stands around an article: a menu, an advert, comments and the like."""
-    return tag in UNREAD or (tag == "header" and not in_article) or bool(AROUND.intersection(words))
+def is_around(element: Element, in_article: bool, known: frozenset[str] | None) -> bool:
+    """Whether an element stands around an article: a menu, an advert, comments and the like.
+
+    ``known`` has the labels and texts of such elements inside the site's
+    articles; without it, no element is one by its class, id or role.
+    """
+    if element.tag in UNREAD or (element.tag == "header" and not in_article):
+        return True
+    if not element.around or known is None:
+        return False
+    return not in_article or element.label in known or _constant(_whole_text(element)) in known
 
 
 def is_article(tag: str, words: tuple[str, ...] | list[str]) -> bool:
@@ -57,10 +67,12 @@ def is_article(tag: str, words: tuple[str, ...] | list[str]) -> bool:
 # A wrapper is a list of items.  An item is a list: label, optional, repeated,
 # for an element or a group of elements its own items, for a text its constant
 # (null for a slot) and the characters seen there, and last the pages that have it.
+# An element whose name may mark it as standing around an article, with "!" in its
+# label, has its whole text as one.
 
 
 def _constant(text: str) -> str:
-    """What a wrapper keeps of a text: a long one's length and hash, on two lines as no text is."""
+    """What a wrapper keeps of a text: of a long one, its length and hash."""
     return text if len(text) <= 200 else f"{len(text)}\n{blake2b(text.encode(), digest_size=16).hexdigest()}"
 
 
@@ -70,7 +82,10 @@ def wrap(element: Element) -> list:
     for item in element.items:
         if isinstance(item, str):
             items.append([_TEXT, False, False, _constant(item), len(item), 1])
-        elif not is_around(item.tag, item.words, in_article=True):
+        elif item.around:
+            text = _whole_text(item)
+            items.append([item.label, False, False, [[_TEXT, False, False, _constant(text), len(text), 1]], 1])
+        elif item.tag not in UNREAD:
             items.append([item.label, False, False, wrap(item), 1])
     return _fold(items)
 
@@ -83,6 +98,11 @@ def _merge_item(a: list, b: list, same_pages: bool) -> list:
     return [*flags, merge(a[3], b[3], same_pages), pages]
 
 
+def _may_repeat(label: str) -> bool:
+    """Not so elements that only their own text can confirm to stand around an article."""
+    return "!" not in label or label.split("!")[1] in CHANGING
+
+
 def _fold(items: list) -> list:
     """Items with runs of the same one to three elements turned into repeated groups."""
     for size in range(1, _LONGEST_GROUP + 1):
@@ -90,7 +110,7 @@ def _fold(items: list) -> list:
         for item in items:
             out.append(item)
             names = [x[0] for x in out[-2 * size :]]
-            if len(names) == 2 * size and names[:size] == names[size:] and (size == 1 or len(set(names)) > 1):
+            if len(names) == 2 * size and names[:size] == names[size:] and (size == 1 or len(set(names)) > 1) and all(map(_may_repeat, names[:size])):
                 again = [_merge_item(a, b, same_pages=True) for a, b in zip(out[-2 * size : -size], out[-size:], strict=True)]
                 del out[-2 * size :]
                 out += [[x[0], x[1], True, *x[3:]] for x in again]
@@ -122,8 +142,8 @@ def as_expression(wrapper: list) -> str:
 
 
 def _differing(items: list, most: float) -> int:
-    """Characters of texts that aren't the same on ``most`` pages or more."""
-    return sum((x[4] if x[3] is None or x[2] or x[5] < most else 0) if x[0] == _TEXT else _differing(x[3], most) for x in items)
+    """Characters of texts that aren't the same on ``most`` pages or more, without those of elements named as around an article."""
+    return sum((x[4] if x[3] is None or x[2] or x[5] < most else 0) if x[0] == _TEXT else _differing(x[3], most) for x in items if "!" not in x[0])
 
 
 def article_path(wrapper: list, most: float) -> tuple[list[str], bool]:
@@ -157,7 +177,7 @@ def constants(wrapper: list, most: float) -> set[str]:
     """Texts that ``most`` pages of a site or more have at the same place."""
     found: set[str] = set()
     for label, _, repeated, *rest in wrapper:
-        if repeated:
+        if repeated or "!" in label:
             continue
         if label != _TEXT:
             found |= constants(rest[0], most)
@@ -166,6 +186,21 @@ def constants(wrapper: list, most: float) -> set[str]:
     return found
 
 
+def confirmed(wrapper: list, pages: int, most: float) -> set[str]:
+    """Labels, or else texts, of elements that a site's pages show to stand around its articles."""
+    found: set[str] = set()
+    for label, _, _, *rest in wrapper:
+        if label == _TEXT:
+            continue
+        if "!" not in label:
+            found |= confirmed(rest[0], pages, most)
+        elif label.split("!")[1] in CHANGING:
+            found |= {label} if rest[1] >= min(2, pages) else set()
+        elif rest[0][0][3] is not None and rest[1] >= most:
+            found.add(rest[0][0][3])
+    return found
+
+
 def rule(wrapper: list, pages: int) -> str:
     """What extraction needs to know of a site."""
     most: float = max(2, math.ceil(_MOST * pages))
@@ -173,20 +208,37 @@ def rule(wrapper: list, pages: int) -> str:
         most = math.inf
     path, marked = article_path(wrapper, most)
     fixed = sorted(constants(wrapper, most)) if not marked and pages > 2 else []
-    return json.dumps({"path": path, "marked": marked, "fixed": fixed}, ensure_ascii=False)
+    # Where all text stands in elements with such names, they mean something else.
+    around = sorted(confirmed(wrapper, pages, most)) if _differing(wrapper, math.inf) else None
+    return json.dumps({"path": path, "marked": marked, "fixed": fixed, "around": around}, ensure_ascii=False)
 
 
 @lru_cache(maxsize=4096)
 def _read_rule(text: str) -> dict:
-    return json.loads(text)
+    known = json.loads(text)
+    return known | {"fixed": frozenset(known["fixed"]), "around": None if known["around"] is None else frozenset(known["around"])}
 
 
-def _blocks(element: Element, in_article: bool) -> Iterator[str]:
+def _blocks(element: Element, in_article: bool, known: frozenset[str] | None) -> Iterator[str]:
     for item in element.items:
         if isinstance(item, str):
             yield item
-        elif not is_around(item.tag, item.words, in_article):
-            yield from _blocks(item, in_article or is_article(item.tag, item.words))
+        elif not is_around(item, in_article, known):
+            yield from _blocks(item, in_article or is_article(item.tag, item.words), known)
+
+
+def _whole_text(element: Element) -> str:
+    return "\n".join(_blocks(element, in_article=True, known=None))
+
+
+def _articles(element: Element, known: frozenset[str] | None) -> Iterator[Element]:
+    """The elements marked as articles, without those inside others."""
+    for item in element.items:
+        if isinstance(item, Element) and not is_around(item, in_article=False, known=known):
+            if is_article(item.tag, item.words):
+                yield item
+            else:
+                yield from _articles(item, known)
 
 
 def main_text(html: str | None, site: str) -> str:
@@ -195,26 +247,20 @@ def main_text(html: str | None, site: str) -> str:
     A page without the element that its site's rule names is read from the
     deepest element of the path that it has, or from its own marked article.
     """
-    known = _read_rule(site)
+    rule = _read_rule(site)
+    known = rule["around"]
     page = parse(html or "")
-    if known["marked"]:
-        found: list[Element] = []
-
-        def look(element: Element) -> None:
-            for item in element.items:
-                if isinstance(item, Element) and not is_around(item.tag, item.words, in_article=False):
-                    found.append(item) if is_article(item.tag, item.words) else look(item)
-
-        look(page)
-        if found:
-            return "\n".join(line for e in found for line in _blocks(e, in_article=True))
-    fixed = set(known["fixed"])
-    for label in [] if known["marked"] else known["path"]:
+    if found := [*_articles(page, known)] or [*_articles(page, None)]:
+        text = "\n".join(line for e in found for line in _blocks(e, True, known))
+        return text or "\n".join(filter(None, map(_whole_text, found)))
+    in_article = False
+    for label in [] if rule["marked"] else rule["path"]:
         inner = [x for x in page.items if isinstance(x, Element) and x.label == label]
         if len(inner) != 1:
             break
         page = inner[0]
-    return "\n".join(line for line in _blocks(page, in_article=False) if _constant(line) not in fixed)
+        in_article = page.tag not in ("html", "body")
+    return "\n".join(line for line in _blocks(page, in_article, known) if _constant(line) not in rule["fixed"])
 
 
 def site_wrappers(pages: DataFrame) -> DataFrame:

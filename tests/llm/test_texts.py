@@ -33,6 +33,19 @@ def test_long_notices_of_a_site_are_not_its_articles(spark):
     assert all(passage in text for text in texts_of(spark, copies))
 
 
+def test_class_names_alone_drop_nothing_from_articles(spark):
+    # Pages made up for the test.
+    page = (
+        "<html class='no-search'><body class='home has-sidebar'><div class='sidebar'>Links</div><{1}><h1>T{0}</h1><section id='related-work'><p>Others {0}</section>"
+        "<h2 id='discussion'>Discussion</h2><p class='notice'>Mind the {0}<p>See <a class='share'>shares</a> too<p class='notice'>Sign up"
+        "<p><a class='share'>Share</a></p><div class='comments'>Comment {0}</div></{1}></body></html>"
+    )
+    text = "T{0}\nOthers {0}\nDiscussion\nMind the {0}\nSee shares too"
+    assert texts_of(spark, [page.format(i, "article") for i in range(4)]) == [text.format(i) for i in range(4)]
+    assert texts_of(spark, [page.format(7, "article")]) == [text.format(7) + "\nSign up\nShare"]
+    assert texts_of(spark, ["<main><div class='ad'>Car {0}</div></main>".format(i) for i in range(3)]) == ["Car 0", "Car 1", "Car 2"]
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     rows = spark.createDataFrame([("a b\nc d", "c d\na b", "a b", "c d"), (None, "", "", "x")], "t string, u string, p string, q string")
     t, u, p, q = (fingerprint(F.col(c)) for c in "tupq")
