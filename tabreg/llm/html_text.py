@@ -49,6 +49,9 @@ class Element:
 
     @property
     def label(self) -> str:
+        if self.tag in ("article", "main"):
+            # Their classes often name a page's topics, not its template.
+            return self.tag
         return f"{self.tag}!{self.around}" if self.around else ".".join((self.tag, *self.words))
 
 

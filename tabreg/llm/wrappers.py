@@ -7,8 +7,8 @@ some pages lack become optional, and texts that differ become slots.  Wrappers
 merge in any order, so every task infers one from the pages it reads, and one
 per host is left in the end.
 
-The wrapper tells which element holds the article: one that says so, or else
-the one with most of the text that differs from page to page.  The text of a
+The wrapper tells which elements hold the article: those that say so and whose
+text differs from page to page, or else the one with most of such text.  The text of a
 page is what it has there, without what stands around an article.  Inside an
 article, a class such as "notice" marks such an element only if the site's other
 pages bear it out: they have the same text there, or for adverts, comments and
@@ -146,29 +146,33 @@ def _differing(items: list, most: float) -> int:
     return sum((x[4] if x[3] is None or x[2] or x[5] < most else 0) if x[0] == _TEXT else _differing(x[3], most) for x in items if "!" not in x[0])
 
 
-def article_path(wrapper: list, most: float) -> tuple[list[str], bool]:
-    """Labels from the page down to the element that holds the article, and whether it is marked as one."""
-    marked: list[tuple[int, list[str]]] = []
+def marked_places(wrapper: list, most: float, above: str = "") -> tuple[set[str], bool]:
+    """Places of elements marked as articles whose text differs between pages, and whether any are marked."""
+    places, marked = set(), False
+    for label, _, _, *rest in wrapper:
+        if label == _TEXT or "!" in label:
+            continue
+        tag, *words = label.split(".")
+        here = f"{above}/{label}"
+        if is_article(tag, words):
+            marked = True
+            if _differing(rest[0], most):
+                places.add(here)
+        else:
+            inner, inner_marked = marked_places(rest[0], most, here)
+            places |= inner
+            marked = marked or inner_marked
+    return places, marked
 
-    def look(items: list, path: list[str]) -> None:
-        for item in items:
-            if item[0] != _TEXT:
-                tag, *words = item[0].split(".")
-                here = [*path, item[0]]
-                if is_article(tag, words):
-                    marked.append((_differing(item[3], most), here))
-                else:
-                    look(item[3], here)
 
-    look(wrapper, [])
-    if marked:
-        return max(marked, key=lambda m: m[0])[1], True
+def article_path(wrapper: list, most: float) -> list[str]:
+    """Labels from the page down to the element with most of the text that differs between pages."""
     path: list[str] = []
     while True:
         total = _differing(wrapper, most)
         best = max((x for x in wrapper if x[0] != _TEXT and not x[2]), key=lambda x: _differing(x[3], most), default=None)
         if best is None or not total or _differing(best[3], most) < 0.7 * total:
-            return path, False
+            return path
         path.append(best[0])
         wrapper = best[3]
 
@@ -206,11 +210,13 @@ def rule(wrapper: list, pages: int) -> str:
     most: float = max(2, math.ceil(_MOST * pages))
     if _differing(wrapper, most) < _COPIES * _differing(wrapper, math.inf):
         most = math.inf
-    path, marked = article_path(wrapper, most)
+    places, marked = marked_places(wrapper, most)
+    path = [] if marked else article_path(wrapper, most)
+    # Headings such as "Summary" are the same in many marked articles, and belong to them.
     fixed = sorted(constants(wrapper, most)) if not marked and pages > 2 else []
     # Where all text stands in elements with such names, they mean something else.
     around = sorted(confirmed(wrapper, pages, most)) if _differing(wrapper, math.inf) else None
-    return json.dumps({"path": path, "marked": marked, "fixed": fixed, "around": around}, ensure_ascii=False)
+    return json.dumps({"places": sorted(places), "path": path, "fixed": fixed, "around": around}, ensure_ascii=False)
 
 
 @lru_cache(maxsize=4096)
@@ -231,30 +237,32 @@ def _whole_text(element: Element) -> str:
     return "\n".join(_blocks(element, in_article=True, known=None))
 
 
-def _articles(element: Element, known: frozenset[str] | None) -> Iterator[Element]:
-    """The elements marked as articles, without those inside others."""
+def _articles(element: Element, known: frozenset[str] | None, above: str = "") -> Iterator[tuple[str, Element]]:
+    """The elements marked as articles and their places, without those inside others."""
     for item in element.items:
         if isinstance(item, Element) and not is_around(item, in_article=False, known=known):
+            here = f"{above}/{item.label}"
             if is_article(item.tag, item.words):
-                yield item
+                yield here, item
             else:
-                yield from _articles(item, known)
+                yield from _articles(item, known, here)
 
 
 def main_text(html: str | None, site: str) -> str:
     """The article's blocks, one a line, by its site's rule.
 
-    A page without the element that its site's rule names is read from the
-    deepest element of the path that it has, or from its own marked article.
+    A page with nothing at the places that its site's rule names is read from all
+    its marked articles, or from the deepest element of the path that it has.
     """
     rule = _read_rule(site)
     known = rule["around"]
     page = parse(html or "")
-    if found := [*_articles(page, known)] or [*_articles(page, None)]:
+    if marked := [*_articles(page, known)] or [*_articles(page, None)]:
+        found = [e for place, e in marked if place in rule["places"]] or [e for _, e in marked]
         text = "\n".join(line for e in found for line in _blocks(e, True, known))
         return text or "\n".join(filter(None, map(_whole_text, found)))
     in_article = False
-    for label in [] if rule["marked"] else rule["path"]:
+    for label in rule["path"]:
         inner = [x for x in page.items if isinstance(x, Element) and x.label == label]
         if len(inner) != 1:
             break

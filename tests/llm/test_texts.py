@@ -46,6 +46,13 @@ def test_class_names_alone_drop_nothing_from_articles(spark):
     assert texts_of(spark, ["<main><div class='ad'>Car {0}</div></main>".format(i) for i in range(3)]) == ["Car 0", "Car 1", "Car 2"]
 
 
+def test_marked_articles_come_from_the_places_of_the_site(spark):
+    # Pages made up for the test: the site presents itself in an article of its own, and one page has another layout.
+    page = "<div class='intro'><article><p>Who we are</article></div><div class='story'><article class='topic{0}'><h2>Summary</h2><p>Story {0}</article></div>"
+    pages = [*(page.format(i) for i in range(5)), "<article>Who we are</article>"]
+    assert texts_of(spark, pages) == [*(f"Summary\nStory {i}" for i in range(5)), "Who we are"]
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     rows = spark.createDataFrame([("a b\nc d", "c d\na b", "a b", "c d"), (None, "", "", "x")], "t string, u string, p string, q string")
     t, u, p, q = (fingerprint(F.col(c)) for c in "tupq")
