@@ -2,7 +2,7 @@
 
 Ids come from the agenda of symbol pairs in ``pieces``.  Every distinct part
 of a batch's texts is also encoded by the sentencepiece library; where the two
-differ, the library's ids count.  Decoding is the library's.
+differ, encoding ends with an error.  Decoding is the library's.
 
 Nulls count as empty texts, which have only the end id.  Rows are taken one
 by one, so repeated rows give repeated results.
@@ -36,7 +36,10 @@ class PieceEncoder:
         # A line feed joins with nothing: after it, the library encodes a part as inside a text.
         lead = len(self.vocabulary.library.encode("\n"))
         known = self.vocabulary.library.encode(["\n" + t for t in texts], num_threads=1)
-        return [own if own == all_ids[lead:] else all_ids[lead:] for own, all_ids in zip(ids, known, strict=True)]
+        for text, own, all_ids in zip(texts, ids, known, strict=True):
+            if own != all_ids[lead:]:
+                raise ValueError(f"{text[:80]!r}: merging gives the ids {own[:20]}, the sentencepiece library {all_ids[lead:][:20]}")
+        return ids
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         values, sizes = self.chunks.values(texts)

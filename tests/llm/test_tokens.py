@@ -6,7 +6,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tabreg.llm.packing import best_fit, pack_pieces, token_pieces
-from tabreg.llm.piece_codec import decode_pieces, encode_pieces
+from tabreg.llm.piece_codec import PieceEncoder, decode_pieces, encode_pieces
+from tabreg.llm.pieces import PieceVocabulary
 from tabreg.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from tabreg.llm.token_prefix import fit_to_budget, longest_prefix, prefix_token_counts
 from tabreg.session import scratch_path
@@ -58,6 +59,14 @@ def test_piece_ids_equal_the_librarys_and_decode(odd_docs, no_docs, vocabulary,
     assert encode_pieces(no_docs, vocabulary("piece_bpe_32k.model")).count() == 0
 
 
+def test_wrong_merges_end_the_encoding(vocabulary, monkeypatch):
+    encoder = PieceEncoder(PieceVocabulary(vocabulary("piece_bpe_32k.model")))
+    assert encoder.encode([b"some words"])[0].tolist() == encoder.vocabulary.library.encode("some words")
+    monkeypatch.setattr(encoder.vocabulary, "merge", list)
+    with pytest.raises(ValueError, match="merging gives"):
+        encoder.encode([b"other texts"])
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 100_000])
 def test_packed_ids_come_back(n):
     random = np.random.default_rng(n)
