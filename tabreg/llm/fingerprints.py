@@ -5,7 +5,8 @@ number of its phrases, and how many phrases have each of 60 hash bits set.  A
 document's fingerprint is the sum of its paragraphs' vectors, the hashes taken
 modulo 2**32.  So documents with the same paragraphs in any order agree,
 paragraphs can be added to or taken from a fingerprint without the rest of the
-text, and two fingerprints tell how much their texts have in common.
+text, and two fingerprints tell how much their texts have in common.  Counts hold
+up to 2**32 - 1 phrases, more than one text can have.
 
 All functions build columns of built-in expressions.  A null text counts as
 empty.  Every text has at least one paragraph, which may be empty.
@@ -20,21 +21,22 @@ from pyspark.sql import functions as F
 PHRASE_END = r"\n|(?<=[rs.,;:!?]) "
 
 _WORD = (1 << 32) - 1
-_LANE_BITS = 20
-_LANE = (1 << _LANE_BITS) - 1
-#: The lowest bit of each of three lanes that share a number.
-_ONES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
+#: Numbers that hold the bit counts, two in each.
+_LANES = 30
+_LANE_BITS = 32
+#: The lowest bit of each of two counts that share a number.
+_ONES = 1 | 1 << _LANE_BITS
 #: The highest bit of a hash, set in every phrase's to count them.
 _COUNTED = -(1 << 63)
 _HASHES = 4
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text: an array of 4 hash sums, 20 numbers of three bit counts each, and the phrase count."""
+    """The fingerprint of a text: an array of 4 hash sums, 30 numbers of two bit counts each, and the phrase count."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.transform(F.split(text, "\n", -1), _paragraph_hashes)
     phrases = F.transform(F.split(text, PHRASE_END, -1), lambda p: F.xxhash64(p).bitwiseOR(F.lit(_COUNTED)))
-    return F.concat(F.aggregate(paragraphs, _zeros(_HASHES), _add_hashes), F.aggregate(phrases, _zeros(_LANE_BITS + 1), _count_bits))
+    return F.concat(F.aggregate(paragraphs, _zeros(_HASHES), _add_hashes), F.aggregate(phrases, _zeros(_LANES + 1), _count_bits))
 
 
 def _zeros(n: int) -> Column:
@@ -52,7 +54,7 @@ def _add_hashes(total: Column, hashes: Column) -> Column:
 
 def _count_bits(lanes: Column, phrase: Column) -> Column:
     """Bit counts after one more phrase's hash; the last lane has the highest bit, which all phrases have."""
-    shifts = F.array(*[F.lit(i) for i in (*range(_LANE_BITS), 63)])
+    shifts = F.array(*[F.lit(i) for i in (*range(_LANES), 63)])
     return F.zip_with(lanes, shifts, lambda lane, shift: lane + F.call_function("shiftrightunsigned", phrase, shift).bitwiseAND(F.lit(_ONES)))
 
 
@@ -74,13 +76,13 @@ def as_text(fingerprint: Column) -> Column:
 def _surplus(fingerprint: Column) -> Column:
     """For each hash bit, phrases that have it set less those that haven't."""
     phrases = F.element_at(fingerprint, -1)
-    lanes = F.slice(fingerprint, _HASHES + 1, _LANE_BITS)
-    counts = F.concat(*[_each_lane(lanes, k * _LANE_BITS) for k in range(3)])
+    lanes = F.slice(fingerprint, _HASHES + 1, _LANES)
+    counts = F.concat(*[_each_lane(lanes, k * _LANE_BITS) for k in range(2)])
     return F.transform(counts, lambda n: 2 * n - phrases)
 
 
 def _each_lane(lanes: Column, shift: int) -> Column:
-    return F.transform(lanes, lambda x: _bits(x, shift, _LANE))
+    return F.transform(lanes, lambda x: _bits(x, shift, _WORD))
 
 
 def _energy(values: Column) -> Column:

@@ -59,3 +59,11 @@ def test_fingerprints_add_up_in_any_order(spark):
     out = rows.select((t == u).alias("same"), (add(p, q) == t).alias("sum"), (add(t, q, -1) == p).alias("less"), likeness(t, u).alias("like")).collect()
     assert tuple(out[0]) == (True, True, True, 1.0)
     assert out[1]["same"] and out[1]["like"] == 1.0
+
+
+def test_likeness_holds_for_millions_of_phrases(spark):
+    rows = spark.createDataFrame([("a, b, c\nd", "a, b, x\ny")], "t string, u string").select(*(fingerprint(F.col(c)).alias(c) for c in "tu"))
+    # Each count times 2**22, as in texts that repeat these that often.
+    many = rows.select("t", "u", *(F.transform(c, lambda x, i: F.when(i < 4, x).otherwise(x * (1 << 22))).alias(f"many_{c}") for c in "tu"))
+    few, most = many.select(likeness(F.col("t"), F.col("u")), likeness(F.col("many_t"), F.col("many_u"))).first()
+    assert 0 < few < 1 and abs(few - most) < 1e-9
