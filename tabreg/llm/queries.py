@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm import exact_dedup, line_dedup, near_dedup, packing, piece_codec, token_files, token_prefix, toxicity, wrappers
+from tabreg.llm import alignment, byte_bpe, exact_dedup, line_dedup, near_dedup, packing, piece_codec, token_files, token_prefix, toxicity, wrappers
 from tabreg.session import scratch_path
 from tabreg.sources.tables import read_table
 
@@ -72,3 +72,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     return wrappers.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def byte_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level ids and of the bytes they decode to."""
+    return byte_bpe.byte_digests(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    docs = read_table(spark, folder, "documents")
+    return alignment.alignment_report(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))

@@ -40,7 +40,7 @@ def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies.
 
     Visible Latin-1 characters stand for themselves, the other bytes in order
@@ -59,7 +59,7 @@ class WordEncoder:
         self.by_word = _splits_at_white_space(self.tokenizer)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)).encode()) if special else None
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.hasher = ByteHasher(fold_case=True)
         self.cache = ChunkCache(lambda words: [self._word(w) for w in words], "<u4")
 
