@@ -34,8 +34,7 @@ from tokenizers import Tokenizer
 
 from tabreg.llm.byte_bpe import SpacedChunks
 from tabreg.llm.chunks import map_texts, text_blocks
-from tabreg.llm.piece_codec import PieceEncoder
-from tabreg.llm.pieces import SPACE, piece_vocabulary
+from tabreg.llm.pieces import SPACE, PieceCounter, piece_vocabulary
 from tabreg.llm.word_ids import byte_letters
 from tabreg.session import stored
 
@@ -58,10 +57,14 @@ class TokenAligner:
         for byte, i in enumerate(pieces.bytes):
             self.b_bytes[i] = bytes([byte])
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table], np.int64) for table in (self.a_bytes, self.b_bytes))
+        self.a_lengths, self.b_lengths = self.a_sizes.tolist(), self.b_sizes.tolist()
+        self.names = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
         self.a_chunks = SpacedChunks(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)])
-        self.b_encoder = PieceEncoder(pieces)
+        # A line feed joins with nothing: after it, the library encodes a part as inside a text.
+        lead = len(pieces.library.encode("\n"))
+        self.b_chunks = PieceCounter(pieces, lambda chunks: [ids[lead:] for ids in pieces.library.encode([b"\n" + c for c in chunks], num_threads=1)], "<i4")
         self.pairs = self._possible_pairs()
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.windows: dict[tuple[bytes, bytes], str] = {}
 
     def _possible_pairs(self) -> np.ndarray:
         """All pairs of which one token is a suffix of the other, as ascending numbers."""
@@ -74,24 +77,28 @@ class TokenAligner:
         pairs |= {a * width + b for b, token in enumerate(self.b_bytes) for k in range(len(token)) for a in ids[0].get(token[k:], ())}
         return np.array(sorted(pairs), np.int64)
 
-    def _group(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
-        """The groups of a window as text, and the numbers of its linked pairs."""
-        a_ends = {end: i + 1 for i, end in enumerate(accumulate(len(self.a_bytes[token]) for token in a))}
-        groups, pairs = [], []
+    def _group(self, a: list[int], b: list[int]) -> str:
+        """The groups of a window as text."""
+        names = self.names
+        if len(a) == 1 or len(b) == 1:
+            return ",".join([names[i] for i in a]) + "|" + ",".join([names[i] for i in b])
+        a_ends = {end: i for i, end in enumerate(accumulate([self.a_lengths[token] for token in a]), 1)}
+        groups = []
         i = j = 0
-        for m, end in enumerate(accumulate(len(self.b_bytes[token]) for token in b), 1):
-            if k := a_ends.get(end):
-                groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-                pairs.append(a[k - 1] * len(self.b_bytes) + b[m - 1])
+        for m, end in enumerate(accumulate([self.b_lengths[token] for token in b]), 1):
+            if end in a_ends:
+                k = a_ends[end]
+                groups.append(",".join([names[t] for t in a[i:k]]) + "|" + ",".join([names[t] for t in b[j:m]]))
                 i, j = k, m
-        return ";".join(groups), np.searchsorted(self.pairs, pairs).astype("<u4").tobytes()
+        return ";".join(groups)
 
     def align(self, texts: list[bytes]) -> Iterator[tuple[int, int, str, bytes]]:
         """Number of A and B tokens, groups and linked pairs of each text."""
         spelled = [b" " + t if t else t for t in texts]
         a_ids, a_counts = self.a_chunks.ids(spelled)
-        b_ids = self.b_encoder.encode(texts)
-        for text, a, b in zip(spelled, np.split(a_ids, np.cumsum(a_counts)[:-1]), b_ids, strict=True):
+        b_ids, b_counts = self.b_chunks.values(texts)
+        a_parts, b_parts = np.split(a_ids, np.cumsum(a_counts)[:-1]), np.split(b_ids, np.cumsum(b_counts)[:-1])
+        for text, a, b in zip(spelled, a_parts, b_parts, strict=True):
             if text and self._spells(self.a_bytes, a, text) and self._spells(self.b_bytes, b, text):
                 groups, links = self._windows(text, a, b)
                 yield len(a), len(b), groups, links
@@ -103,27 +110,27 @@ class TokenAligner:
         return b"".join(map(table.__getitem__, ids.tolist())) == text
 
     def _windows(self, text: bytes, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
-        """Cut a text before tokens with a space where both vocabularies have a cut, and group each window."""
+        """Link tokens that end together, and group each window between such ends that a space follows."""
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         cut = np.zeros(len(text) + 1, bool)
         cut[a_ends] = True
-        spaced = np.append(np.frombuffer(text, np.uint8) == ord(" "), True)
-        b_cuts = np.flatnonzero(cut[b_ends] & spaced[b_ends]) + 1
-        a_cuts = np.searchsorted(a_ends, b_ends[b_cuts - 1]) + 1
+        b_last = np.flatnonzero(cut[b_ends])
+        a_last = np.searchsorted(a_ends, b_ends[b_last])
+        links = np.searchsorted(self.pairs, a[a_last] * np.int64(len(self.b_bytes)) + b[b_last]).astype("<u4").tobytes()
+        spaced = np.append(np.frombuffer(text, np.uint8) == ord(" "), True)[b_ends[b_last]]
         a_data, b_data = a.astype("<i4").tobytes(), b.astype("<i4").tobytes()
-        groups, links = [], []
+        windows, groups = self.windows, []
         i = j = 0
-        for k, m in zip((4 * a_cuts).tolist(), (4 * b_cuts).tolist(), strict=True):
+        for k, m in zip((4 * a_last[spaced] + 4).tolist(), (4 * b_last[spaced] + 4).tolist(), strict=True):
             key = a_data[i:k], b_data[j:m]
-            known = self.windows.get(key)
+            known = windows.get(key)
             if known is None:
-                if len(self.windows) >= _MOST_WINDOWS:
-                    self.windows.clear()
-                known = self.windows[key] = self._group(a[i // 4 : k // 4].tolist(), b[j // 4 : m // 4].tolist())
-            groups.append(known[0])
-            links.append(known[1])
+                if len(windows) >= _MOST_WINDOWS:
+                    windows.clear()
+                known = windows[key] = self._group(a[i // 4 : k // 4].tolist(), b[j // 4 : m // 4].tolist())
+            groups.append(known)
             i, j = k, m
-        return ";".join(groups), b"".join(links)
+        return ";".join(groups), links
 
 
 @lru_cache(maxsize=1)
