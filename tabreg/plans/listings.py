@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.text import clean_columns
-from tabreg.operators import clean, groups, profile, snapshot, split
+from tabreg.operators import clean, encode, groups, profile, snapshot, split
+from tabreg.session import stored
 from tabreg.sources.tables import LISTING_COLUMNS, NUMERIC_FEATURES, TEXT_FEATURES, read_table
 
 LABEL = "price_m"
@@ -209,3 +210,9 @@ def encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
         "feature", F.lit(None).cast("string").alias("level"), "index", F.lit(0).cast("bigint").alias("train_rows")
     )
     return indexed.select("feature", "level", "index", "train_rows").unionByName(unseen)
+
+
+def target_encode_categories(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Mean-price encodings of the text features for each held-out fold of the training split, and for none (-1)."""
+    train = split_rows(spark, base_dir, keep_rank=True).where(F.col("split") == "train")
+    return encode.mean_encodings(stored(split.assign_folds(train, k).select("fold", LABEL, *TEXT_FEATURES), "folds"), TEXT_FEATURES, LABEL, k)
