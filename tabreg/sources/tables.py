@@ -9,7 +9,10 @@ with ``try_cast`` so a bad value becomes NULL instead of failing the job.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,32 +65,46 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    rename: dict[str, str] | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read headed CSV files with a declared schema, matching columns by name.
+def read_headed_csv(spark: SparkSession, path: str, names: list[str], line_sep: str = "\n") -> DataFrame:
+    """The columns ``names`` of headed CSV files as text, each found by its own file's header.
+
+    ``path`` is a file or a folder of files.  Columns may stand in another
+    order in every file, and values may hold line breaks, so each file is read
+    by one task; deliver large tables in many files.  No file has more columns
+    than the first.  A file whose header lacks one of the names ends the job.
+    """
+    reader = spark.read.option("escape", '"').option("multiLine", True).option("lineSep", line_sep)
+    raw = reader.csv(path)
+    raw = raw.select(*raw.columns, F.col("_metadata.file_path").alias("__file"))
+
+    def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, places = None, []
+        for batch in batches:
+            ends = pc.run_end_encode(batch["__file"])
+            start = 0
+            for end, own in zip(ends.run_ends.to_pylist(), ends.values.to_pylist(), strict=True):
+                part = batch.slice(start, end - start)
+                start = end
+                if own != file:
+                    header = [str(column[0]).removeprefix("\ufeff") for column in part.columns[:-1]]
+                    if absent := set(names) - set(header):
+                        raise ValueError(f"{own}: the header lacks {sorted(absent)}")
+                    file, places, part = own, [header.index(name) for name in names], part.slice(1)
+                yield pa.RecordBatch.from_arrays([part.column(place) for place in places], names)
+
+    return raw.mapInArrow(by_header, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, rename: dict[str, str] | None = None) -> DataFrame:
+    """Read headed CSV files with a declared schema, matching each file's columns by name.
 
     Every column is read as text first; missing-value tokens become NULL;
     numeric columns are parsed with the strict number rules and integral
     ones keep only whole values.  ``rename`` maps file headers to column
-    names of ``schema``.  All files of a path share one header; a file whose
-    columns stand in another order is refused.  Set ``multi_line`` for values
-    that hold line breaks; each file is then read by one task.
+    names of ``schema``.  See ``read_headed_csv`` for what files may look like.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    if rename:
-        raw = raw.withColumnsRenamed(rename)
+    headers = {name: header for header, name in (rename or {}).items()}
+    raw = read_headed_csv(spark, path, [headers.get(f.name, f.name) for f in schema.fields]).toDF(*schema.names)
     out = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -97,7 +114,8 @@ def read_csv_table(
             out.append(parse_number(c).cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType)):
             v = parse_number(c)
-            out.append(F.when(v == F.floor(v), v.try_cast(f.dataType)).alias(f.name))
+            # Digits alone are taken as they are: a double has too few for the longest whole numbers.
+            out.append(F.coalesce(F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast(f.dataType)), F.when(v == F.floor(v), v.try_cast(f.dataType))).alias(f.name))
         else:
             out.append(F.when(is_missing_token(c), F.lit(None)).otherwise(c).try_cast(f.dataType).alias(f.name))
     return raw.select(*out)
@@ -137,3 +155,37 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
         new = rows.join(held, [F.col(k).eqNullSafe(F.col(f"__held_{k}")) for k in keys], "left_anti")
     new.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+#: Headers of listing files whose names differ from the table's columns.
+LISTING_HEADERS = {
+    "Brand": "brand",
+    "Model": "model",
+    "Year": "year",
+    "Mileage (km)": "mileage_km",
+    "Fuel type": "fuel_type",
+    "Engine capacity (CC)": "engine_cc",
+    "Transmission": "transmission",
+    "Price (M)": "price_m",
+}
+
+LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("scraped_at", T.TimestampType()),
+        T.StructField("posted_at", T.TimestampType()),
+        T.StructField("brand", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("mileage_km", T.DoubleType()),
+        T.StructField("fuel_type", T.StringType()),
+        T.StructField("engine_cc", T.DoubleType()),
+        T.StructField("transmission", T.StringType()),
+        T.StructField("price_m", T.DoubleType()),
+    ]
+)
+
+
+def load_listing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed listings table from headed CSV files, whatever the order of their columns."""
+    return read_csv_table(spark, path, LISTING_SCHEMA, LISTING_HEADERS)
