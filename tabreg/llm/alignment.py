@@ -23,7 +23,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabreg.llm.byte_bpe import SpacedChunks
-from tabreg.llm.chunks import map_texts, text_blocks
+from tabreg.llm.chunks import kept_in_worker, map_texts, text_blocks
 from tabreg.llm.pieces import SPACE, PieceCounter, piece_vocabulary
 from tabreg.llm.word_ids import byte_letters
 from tabreg.session import stored
@@ -133,7 +132,7 @@ class TokenAligner:
         return ";".join(groups), links
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _aligner(a_path: str, b_path: str) -> TokenAligner:
     """The worker's aligner, kept between tasks."""
     return TokenAligner(a_path, b_path)

@@ -19,7 +19,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -28,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import WHITE, ByteHasher, ChunkCache, map_texts, sums_by_row, text_blocks
+from tabreg.llm.chunks import WHITE, ByteHasher, ChunkCache, kept_in_worker, map_texts, sums_by_row, text_blocks
 
 #: The split pattern that byte-level vocabularies of about 50,000 tokens use.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -194,7 +193,7 @@ class ByteEncoder:
         return np.split(ids, np.cumsum(sizes)[:-1])
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _encoder(path: str, pattern: str) -> ByteEncoder:
     """The worker's encoder, kept between tasks."""
     return ByteEncoder(ByteVocabulary.from_file(path), pattern)

@@ -8,7 +8,9 @@ step per word.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,16 +30,44 @@ _INVERSE = pow(_FACTOR, -1, 1 << 64)
 WHITE = b" \t\n\x0b\x0c\r"
 
 
+_KEPT: list[Callable] = []
+_LAST_USER = [""]
+
+
+def kept_in_worker(build: Callable) -> Callable:
+    """Keep what ``build`` returns between the tasks of a worker, until other modules' tasks need the memory."""
+    cached = lru_cache(maxsize=1)(build)
+    _KEPT.append(cached)
+    return cached
+
+
+def free_for(user: str) -> None:
+    """Drop all that a worker keeps from tasks of modules other than ``user``."""
+    if _LAST_USER[0] != user:
+        _LAST_USER[0] = user
+        for cached in _KEPT:
+            cached.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``rows.mapInArrow(function, schema)`` in batches that stay small though rows hold whole texts.
 
     The batch size is a setting of the session; a larger one is lowered to
     ``BATCH_ROWS`` and stays so, since Spark reads it when the job runs.
+    Workers first free what tasks of other modules left.
     """
+    user = function.__module__
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_for(user)
+        yield from function(batches)
+
     conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(conf.get(name)) <= BATCH_ROWS:
         conf.set(name, str(BATCH_ROWS))
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:

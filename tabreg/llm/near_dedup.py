@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import map_texts, mix, spread, text_blocks
+from tabreg.llm.chunks import free_for, map_texts, mix, spread, text_blocks
 from tabreg.llm.components import components
 from tabreg.llm.joins import sent_if_small
 from tabreg.llm.shingles import shingle_sets
@@ -36,7 +36,7 @@ MINIMA = 4
 #: Chance that the halves of one collection all miss a pair at the threshold.
 MISSED = 0.0001
 #: Shingles that one task compares with each other.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def half_key_count(percent: int) -> int:
@@ -136,6 +136,7 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect what the full sets of each unit's texts connect."""
 
     def compare(rows: pa.Table) -> pa.Table:
+        free_for(__name__)
         rows = rows.combine_chunks().sort_by([("group", "ascending"), ("doc_id", "ascending")])
         groups = rows["group"].to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]

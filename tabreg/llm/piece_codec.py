@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import map_texts, text_blocks
+from tabreg.llm.chunks import kept_in_worker, map_texts, text_blocks
 from tabreg.llm.pieces import PieceCounter, PieceVocabulary, piece_vocabulary
 
 
@@ -46,7 +45,7 @@ class PieceEncoder:
         return np.split(values, np.cumsum(sizes)[:-1])
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(piece_vocabulary(path))
 

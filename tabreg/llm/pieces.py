@@ -11,13 +11,12 @@ so a text is cut there and each distinct part is encoded once per worker.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tabreg.llm.chunks import ByteHasher, ChunkCache, sums_by_row
+from tabreg.llm.chunks import ByteHasher, ChunkCache, kept_in_worker, sums_by_row
 
 SPACE = "▁"
 _NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
@@ -126,7 +125,7 @@ class PieceCounter:
         return values, sums_by_row(lengths, per_text)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def piece_vocabulary(path: str) -> PieceVocabulary:
     """The worker's copy of one model, kept between tasks."""
     return PieceVocabulary(path)

@@ -15,14 +15,13 @@ rows give repeated results.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.chunks import map_texts, sums_by_row, text_blocks
+from tabreg.llm.chunks import kept_in_worker, map_texts, sums_by_row, text_blocks
 from tabreg.llm.pieces import SPACE, PieceCounter, PieceVocabulary, piece_vocabulary
 
 _MOST_PAIRS = 1 << 20
@@ -86,7 +85,7 @@ class PrefixTable:
         return self.chunks.values(texts)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _prefix_table(path: str) -> PrefixTable:
     return PrefixTable(piece_vocabulary(path))
 

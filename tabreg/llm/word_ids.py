@@ -12,12 +12,11 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tabreg.llm.chunks import WHITE, ByteHasher, ChunkCache, sums_by_row
+from tabreg.llm.chunks import WHITE, ByteHasher, ChunkCache, kept_in_worker, sums_by_row
 
 #: Capitals whose lower case differs between a text and a single character.
 _LOWER_BY_CONTEXT = re.compile("[\u03a3\u0130]")
@@ -70,7 +69,8 @@ class WordEncoder:
         if text.isalpha() and unicodedata.is_normalized("NFC", text) and not _LOWER_BY_CONTEXT.search(text):
             letters = text.lower().encode().decode("latin-1").translate(self.letters)
             return [t.id for t in self.tokenizer.model.tokenize(letters)]
-        if text[-1] in ".,!?;:" and text[:-1].isalpha():
+        # A lower-cased dotted I ends in a mark, which belongs to the marks after it.
+        if text[-1] in ".,!?;:" and text[:-1].isalpha() and "\u0130" not in text:
             return self._word(word[:-1]) + self._word(word[-1:])
         return self._whole(text)
 
@@ -99,7 +99,7 @@ class WordEncoder:
         return ids, counts
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def word_encoder(path: str) -> WordEncoder:
     """The worker's encoder for one vocabulary file, kept between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -10,6 +11,7 @@ from tabreg.llm.piece_codec import PieceEncoder, decode_pieces, encode_pieces
 from tabreg.llm.pieces import PieceVocabulary
 from tabreg.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from tabreg.llm.token_prefix import fit_to_budget, longest_prefix, prefix_token_counts
+from tabreg.llm.word_ids import word_encoder
 from tabreg.session import scratch_path
 
 
@@ -89,6 +91,16 @@ def test_token_files_hold_all_ids_in_document_order(spark, odd_docs, no_docs, vo
     assert read_token_files(spark, empty).count() == 0
 
 
+def test_word_ids_equal_the_librarys_on_random_texts(vocabulary, word_ids):
+    # Made-up words, among them capitals whose lower case ends in a mark.
+    parts = ["BİLGİ", "YENİ", "SERGİ", ".", ", ", " ", "!", "a", "ing", "É", "ΑΣ", "12", "'s", "-", "ß", "日本", "(", "I'M", "…"]
+    choice = random.Random(1)
+    texts = ["".join(choice.choice(parts) for _ in range(choice.randrange(8))) for _ in range(5000)]
+    ids, counts = word_encoder(vocabulary("word_bpe_49k.json")).encode([t.encode() for t in texts])
+    for text, own in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert [*own.tolist(), 1] == word_ids(text), text
+
+
 def test_sequences_have_no_gaps_and_few_are_needed(spark):
     lengths = np.random.default_rng(5).exponential(25, 3000).astype(int) % 100 + 1
     rows = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "item bigint, length bigint").repartition(7)
