@@ -25,6 +25,9 @@ OUTER_SPACE_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
 LETTER_RUN_PATTERN = rf"([{CASED}]+|[^{CASED}]+)"
 
+# Characters whose title case is not their upper case, such as sharp s ("Ss", not "SS"), ligatures and digraphs.
+OWN_TITLES = {c: c.title() for c in map(chr, range(0x10000)) if c.title() != c.upper()}
+
 # The category that missing text becomes before grouping or training.
 MISSING_CATEGORY = "Nan"
 
@@ -36,11 +39,11 @@ def strip_text(col: Column) -> Column:
 
 def _title_runs(col: Column) -> Column:
     runs = F.regexp_extract_all(col, F.lit(LETTER_RUN_PATTERN), 1)
+    titles = F.create_map(*[F.lit(text) for pair in OWN_TITLES.items() for text in pair])
     titled = F.transform(
         runs,
         lambda r: F.concat(
-            # Upper-casing a leading sharp s yields "SS"; its title case is "Ss".
-            F.when(F.substring(r, 1, 1) == F.lit("ß"), F.lit("Ss")).otherwise(
+            F.when(F.substring(r, 1, 1).isin(list(OWN_TITLES)), F.element_at(titles, F.substring(r, 1, 1))).otherwise(
                 F.upper(F.substring(r, 1, 1))
             ),
             F.lower(F.substring(r, 2, 1 << 30)),

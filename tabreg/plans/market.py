@@ -13,6 +13,7 @@ from tabreg.plans.listings import prepare_training_listings
 from tabreg.plans.models import SERVED_BUNDLE, checked_ensemble, listing_residuals
 from tabreg.plans.requests import CURRENT_YEAR, bundle_feature_types, distinct_requests
 from tabreg.session import scratch_path, stored
+from tabreg.sources.bundles import bundle_tables, load_ensemble
 from tabreg.sources.versions import replace_rows
 
 #: Half width of the suggested price range, as a share of the prediction.
@@ -28,7 +29,7 @@ def rate_current_listings(spark: SparkSession, base_dir: str, ratings_path: str
     the checkpoint folder if none is named, and replace earlier ones of the
     same ads.  The whole table is returned.
     """
-    ens = checked_ensemble(spark, base_dir, SERVED_BUNDLE)
+    ens = load_ensemble(bundle_tables(spark, base_dir), SERVED_BUNDLE)
     ads = upsert_listing_snapshot(spark, base_dir).where("price_m is not null")
     rated = ads.select("listing_id", "source", "price_m", scoring.prediction(ens, ads).alias("predicted_m"))
     rated = rated.withColumns({"low_m": (1 - BAND) * F.col("predicted_m"), "high_m": (1 + BAND) * F.col("predicted_m")})

@@ -111,3 +111,10 @@ def test_missing_feed_text_is_null(spark, value):
     df = spark.createDataFrame([("NA",), ("  toyota ",), (value,)], "brand string")
     got = [r[0] for r in df.select(feed_text("brand", None)).collect()]
     assert got == [None, "Toyota", None]
+
+
+def test_ligatures_and_digraphs_have_their_own_title_case(spark):
+    # Made-up words that begin with characters whose title case is not their upper case.
+    words = ["ﬁat uno", "ǆip", "ßa", "ŉa", "éa-ﬂ", "ᾳa"]
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", clean_text(F.col("w")).alias("c")).collect()
+    assert {r["w"]: r["c"] for r in rows} == {w: w.title() for w in words}
