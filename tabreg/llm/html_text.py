@@ -8,12 +8,13 @@ from html import unescape
 
 #: Elements whose text belongs to the block around them.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr nobr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr nobr "
+    "math mi mn mo ms mrow msub msup msubsup mfrac msqrt mroot mtext mspace mstyle mover munder munderover semantics".split()
 )
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold text of an article.
-UNREAD = frozenset("head title script style noscript template iframe object svg math canvas audio video map button select textarea input form nav footer aside dialog menu".split())
+UNREAD = frozenset("head title script style noscript template iframe object svg canvas audio video map button select textarea input form nav footer aside dialog menu".split())
 _ADVERTS = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion".split())
 #: Classes, ids and roles of what stands around an article with another text on every page.
 CHANGING = _ADVERTS | frozenset("comment comments disqus reply replies respond related recommended".split())
@@ -30,9 +31,13 @@ _NAMED_BY_ID = frozenset("div ul ol".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "option": {"select"}}
 
+#: Comments, elements that are left out with all they hold without ending a line, tags, and text.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>|([^<]++|<)",
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*+(?<=/)>"
+    r"|<(script|style|textarea|title|noscript|template|iframe)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg(?=[\s>])[^>]*+>.*?</svg|button(?=[\s>])[^>]*+>.*?</button|annotation(?=[\s>])[^>]*+>.*?</annotation)\s*>"
+    # A quote opens a value only directly after the equals sign.
+    r"|<(/?)([a-z][\w:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?/][^>]*+>|([^<]++|<)",
     re.I | re.S,
 )
 _NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -53,6 +53,15 @@ def test_marked_articles_come_from_the_places_of_the_site(spark):
     assert texts_of(spark, pages) == [*(f"Summary\nStory {i}" for i in range(5)), "Who we are"]
 
 
+def test_unusual_tags_lose_no_text(spark):
+    # Pages made up for the test.
+    page = (
+        "<article><p data-x=it's>One {0}<svg class='i'/> goes on<p>Two<title-card>Three</title-card><p>With <math><mi>x</mi><mo>=</mo><mn>{0}</mn></math> inside"
+        "<p>Press <button type='button'>OK</button>here<svg width='1'><text>No</text></svg> now<p title=\"a > b\">Last</article>"
+    )
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"One {i} goes on\nTwo\nThree\nWith x={i} inside\nPress here now\nLast" for i in range(4)]
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     rows = spark.createDataFrame([("a b\nc d", "c d\na b", "a b", "c d"), (None, "", "", "x")], "t string, u string, p string, q string")
     t, u, p, q = (fingerprint(F.col(c)) for c in "tupq")
