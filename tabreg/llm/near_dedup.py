@@ -6,8 +6,9 @@ a few dozen minima serve a hundred and more tables.  Halves that no other text
 has are dropped before keys are formed.
 
 Texts that share a key, directly or through others, are candidates.  They are
-compared by their full shingle sets, so no link rests on an estimate.  Texts
-with equal sets count as one throughout.  A large candidate group is cut into
+compared by their full shingle sets, so no link rests on an estimate; within a
+group only those are that share a rare shingle.  Texts with equal sets count as
+one throughout.  A large candidate group is cut into
 blocks, and each pair of blocks is compared in a task of its own; tasks return
 at most one edge for each text, never all pairs.
 
@@ -35,8 +36,8 @@ from tabreg.session import stored
 MINIMA = 4
 #: Chance that the halves of one collection all miss a pair at the threshold.
 MISSED = 0.0001
-#: Shingles that one task compares with each other.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles, and texts, that one task compares with each other.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 100_000
 
 
 def half_key_count(percent: int) -> int:
@@ -101,34 +102,71 @@ def link(shingles: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, percent: i
     """For each set the first one that it is linked with, directly or through others.
 
     Where there are two blocks, only sets of different blocks are compared.
+    Sets are taken in order of size, each with its rarest shingles first.  Two
+    linked sets share one of their first few shingles, so an index of those
+    finds all smaller sets that a set must be compared with.
     """
     order = np.argsort(sizes, kind="stable")
-    ordered = sizes[order]
-    flat = shingles[spread((np.cumsum(sizes) - sizes)[order], ordered)]
-    flat = np.unique(flat, return_inverse=True)[1]
+    ordered, block = sizes[order], blocks[order]
+    across = block.min() != block.max()
     bounds = np.concatenate([[0], np.cumsum(ordered)])
-    across = blocks.min() != blocks.max()
-    block = blocks[order]
-    labels = np.arange(len(sizes))
-    marked = np.zeros(int(flat.max()) + 1, bool)
-    for i in range(len(sizes) - 1):
-        # Sizes further apart than the threshold can't be linked.
-        end = int(np.searchsorted(ordered, ordered[i] * 100 // percent, "right"))
-        others = np.arange(i + 1, end)
-        others = others[(labels[others] != labels[i]) & (~across | (block[others] != block[i]))]
-        if not len(others):
-            continue
-        own = flat[bounds[i] : bounds[i + 1]]
-        marked[own] = True
-        held = marked[flat[spread(bounds[others], ordered[others])]]
-        marked[own] = False
-        common = np.add.reduceat(held, np.cumsum(ordered[others]) - ordered[others], dtype=np.int64)
-        linked = others[100 * common >= percent * (ordered[i] + ordered[others] - common)]
-        if len(linked):
-            joined = np.unique(labels[np.append(linked, i)])
-            labels[np.isin(labels, joined)] = joined[0]
+    owner = np.repeat(np.arange(len(sizes)), ordered)
+    _, flat, often = np.unique(shingles[spread((np.cumsum(sizes) - sizes)[order], ordered)], return_inverse=True, return_counts=True)
+    rank = np.empty(len(often), np.int64)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(often))
+    flat = np.sort(owner * len(often) + rank[flat]) - owner * len(often)
+    # All shingles but those that a set must share with a smaller one, or with a larger one, and one more.
+    probed = np.minimum(ordered, ordered + 1 + -percent * ordered // 100)
+    indexed = np.minimum(ordered, ordered + 1 + -2 * percent * ordered // (100 + percent))
+    entries = spread(bounds[:-1], indexed)
+    entries = entries[np.argsort(flat[entries], kind="stable")]
+    holders, first = owner[entries], np.searchsorted(flat[entries], np.arange(len(often)))
+    filled = np.zeros(len(often), np.int64)  # holders of each shingle so far
+    united = np.ones(len(often), bool)  # whether those are all linked with each other
+    marked = np.zeros(len(often), bool)
+    parent = np.arange(len(sizes))
+
+    def roots(members: np.ndarray) -> np.ndarray:
+        found = parent[members]
+        while not np.array_equal(above := parent[found], found):
+            found = above
+        parent[members] = found
+        return found
+
+    def compare(i: int, others: np.ndarray) -> None:
+        """Link set ``i`` with those it resembles, passing over what it is linked with by then."""
+        me, own = np.array([i]), flat[bounds[i] : bounds[i + 1]]
+        others = others[(100 * ordered[others] >= percent * ordered[i]) & (~across | (block[others] != block[i]))]
+        others = np.unique(others[roots(others) != roots(me)])[::-1]
+        step = 16
+        while len(others):
+            some, others = others[:step], others[step:]
+            marked[own] = True
+            held = marked[flat[spread(bounds[some], ordered[some])]]
+            marked[own] = False
+            common = np.add.reduceat(held, np.cumsum(ordered[some]) - ordered[some], dtype=np.int64)
+            linked = some[100 * common >= percent * (ordered[i] + ordered[some] - common)]
+            if len(linked):
+                joined = roots(np.append(linked, i))
+                parent[joined] = joined.min()
+                others = others[roots(others) != roots(me)]
+            step *= 4
+
+    for i in range(len(sizes)):
+        keys = flat[bounds[i] : bounds[i] + probed[i]]
+        keys = keys[filled[keys] > 0]
+        if len(keys):
+            latest = holders[first[keys] + filled[keys] - 1]
+            compare(i, latest)
+            # Once linked with one of a united shingle's holders, a set is linked with all of them.
+            keys = keys[~united[keys] | (roots(latest) != roots(np.array([i])))]
+            compare(i, holders[spread(first[keys], filled[keys])])
+        keys = flat[bounds[i] : bounds[i] + indexed[i]]
+        held = keys[filled[keys] > 0]
+        united[held] &= roots(holders[first[held] + filled[held] - 1]) == roots(np.array([i]))
+        filled[keys] += 1
     out = np.empty(len(sizes), np.int64)
-    out[order] = order[labels]
+    out[order] = order[roots(np.arange(len(sizes)))]
     return out
 
 
@@ -166,8 +204,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = stored(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least")), "equal-sets")
     single = signed.join(classes.select(F.col("least").alias("doc_id")), "doc_id", "left_semi")
     groups = stored(_candidate_groups(single, half_key_count(percent)).join(single.select("doc_id", "n_shingles"), "doc_id"), "groups")
-    # A group of many shingles is cut into blocks; a unit is what one task compares.
-    sizes = groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    # A large group is cut into blocks; a unit is what one task compares.
+    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_TEXTS))
+    sizes = groups.groupBy("group").agg(blocks.alias("blocks"))
     total = groups.agg(F.sum("n_shingles")).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

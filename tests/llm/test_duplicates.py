@@ -91,6 +91,8 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs, monkeypatch
         for _ in range(14):
             texts.append(" ".join(text))
             text[choose.randrange(120)] = f"new{choose.randrange(10**9)}"
+    # Short texts that share most shingles, some just enough of them to be linked.
+    texts += [" ".join([*(f"same{w}" for w in range(20)), *(f"own{i}-{w}" for w in range(1 + i % 4))]) for i in range(80)]
     sets, names = components_by_brute_force(texts, 3, 85)
     for block in (2_000_000, 400):  # the smaller one cuts every group into blocks
         monkeypatch.setattr("tabreg.llm.near_dedup.BLOCK_SHINGLES", block)
