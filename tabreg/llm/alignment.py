@@ -5,7 +5,7 @@ SentencePiece model (B), and both must spell the same bytes: a space and the
 text.  Places where tokens of both end and the next tokens begin with a space
 cut a text into windows of token ids.  Within a window the tokens are grouped
 between the ends that they share; the grouping is kept for each pair of id
-lists, as most windows come again.
+lists, found by its 64-bit hash, as most windows come again.
 
 Each shared end links the A token and the B token that end there.  One of the
 two is then a suffix of the other, so the vocabularies alone bound how many
@@ -23,7 +23,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +32,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabreg.llm.byte_bpe import SpacedChunks
-from tabreg.llm.chunks import kept_in_worker, map_texts, text_blocks
+from tabreg.llm.chunks import ByteHasher, ChunkCache, kept_in_worker, map_texts, text_blocks
 from tabreg.llm.pieces import SPACE, PieceCounter, piece_vocabulary
 from tabreg.llm.word_ids import byte_letters
 from tabreg.session import stored
 
-#: Most windows whose grouping a worker keeps.
-_MOST_WINDOWS = 1 << 18
-
 
 class TokenAligner:
     """Both vocabularies, the pairs that can be linked, and known windows."""
@@ -56,14 +53,16 @@ class TokenAligner:
         for byte, i in enumerate(pieces.bytes):
             self.b_bytes[i] = bytes([byte])
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table], np.int64) for table in (self.a_bytes, self.b_bytes))
-        self.a_lengths, self.b_lengths = self.a_sizes.tolist(), self.b_sizes.tolist()
-        self.names = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
-        self.a_chunks = SpacedChunks(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)])
+        # How each token of A, then of B, is written inside a group and at the end of its side.
+        self.names = [f"{i}{mark}" for table, end in ((self.a_bytes, "|"), (self.b_bytes, ";")) for i in range(len(table)) for mark in (",", end)]
+        self.tokenizer = tokenizer
+        self.a_chunks = SpacedChunks(self._encode_a)
         # A line feed joins with nothing: after it, the library encodes a part as inside a text.
         lead = len(pieces.library.encode("\n"))
         self.b_chunks = PieceCounter(pieces, lambda chunks: [ids[lead:] for ids in pieces.library.encode([b"\n" + c for c in chunks], num_threads=1)], "<i4")
         self.pairs = self._possible_pairs()
-        self.windows: dict[tuple[bytes, bytes], str] = {}
+        self.hasher = ByteHasher()
+        self.windows = ChunkCache(self._group, "<i8")
 
     def _possible_pairs(self) -> np.ndarray:
         """All pairs of which one token is a suffix of the other, as ascending numbers."""
@@ -76,20 +75,57 @@ class TokenAligner:
         pairs |= {a * width + b for b, token in enumerate(self.b_bytes) for k in range(len(token)) for a in ids[0].get(token[k:], ())}
         return np.array(sorted(pairs), np.int64)
 
-    def _group(self, a: list[int], b: list[int]) -> str:
-        """The groups of a window as text."""
-        names = self.names
-        if len(a) == 1 or len(b) == 1:
-            return ",".join([names[i] for i in a]) + "|" + ",".join([names[i] for i in b])
-        a_ends = {end: i for i, end in enumerate(accumulate([self.a_lengths[token] for token in a]), 1)}
-        groups = []
-        i = j = 0
-        for m, end in enumerate(accumulate([self.b_lengths[token] for token in b]), 1):
-            if end in a_ends:
-                k = a_ends[end]
-                groups.append(",".join([names[t] for t in a[i:k]]) + "|" + ",".join([names[t] for t in b[j:m]]))
-                i, j = k, m
-        return ";".join(groups)
+    def _encode_a(self, chunks: list[bytes]) -> list[list[int]]:
+        """A ids of stretches that each start with white space.
+
+        They are encoded as one text and told apart by their sizes, except
+        those that end in white space, which would join with the next.
+        """
+        texts = [c.decode() for c in chunks]
+        alone = [i for i, t in enumerate(texts) if t[-1:].isspace()]
+        found: dict[int, list[int]] = {}
+        if alone:
+            encoded = self.tokenizer.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False)
+            found = {i: e.ids for i, e in zip(alone, encoded, strict=True)}
+            for i in alone:
+                texts[i], chunks[i] = "", b""
+        ids = self.tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids
+        ends = np.searchsorted(np.cumsum(self.a_sizes[ids]), np.cumsum([len(c) for c in chunks]), "right").tolist()
+        return [found.get(i) or ids[start:end] for i, (start, end) in enumerate(zip([0, *ends], ends, strict=False))]
+
+    def _shared_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``a`` and in ``b`` of the tokens that end together, and the byte after each."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends = np.zeros((2, int(a_ends[-1]) + 1 if len(a) else 1), bool)
+        ends[0, a_ends] = ends[1, b_ends] = True
+        b_last = np.flatnonzero(ends[0, b_ends])
+        return np.flatnonzero(ends[1, a_ends]), b_last, b_ends[b_last]
+
+    def _interleaved(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> np.ndarray:
+        """The A tokens up to the first of the given places, the B tokens up to there, and so on; B ids follow those of A."""
+        a_stops, b_stops = np.append(0, a_last + 1), np.append(0, b_last + 1)
+        out = np.empty(len(a) + len(b), np.int32)
+        out[np.arange(len(a)) + np.repeat(b_stops[:-1], np.diff(a_stops))] = a
+        out[np.arange(len(b)) + np.repeat(a_stops[1:], np.diff(b_stops))] = b + len(self.a_bytes)
+        return out
+
+    def _group(self, windows: list[bytes]) -> list[list[int]]:
+        """The alignment of each window: its tokens in the order of the groups.
+
+        A token is twice its number, plus one at the end of its side of a
+        group.  The upper half of the number holds the linked pair, counted
+        from one, where a group ends.
+        """
+        tokens = np.frombuffer(b"".join(windows), "<i4")
+        of_a = tokens < len(self.a_bytes)
+        a, b = tokens[of_a], tokens[~of_a] - len(self.a_bytes)
+        a_last, b_last, _ = self._shared_ends(a, b)
+        out = 2 * self._interleaved(a, b, a_last, b_last).astype(np.int64)
+        out[a_last + np.append(0, b_last[:-1] + 1)] += 1
+        pairs = np.searchsorted(self.pairs, a[a_last] * np.int64(len(self.b_bytes)) + b[b_last])
+        out[a_last + b_last + 1] += 1 + ((pairs + 1) << 32)
+        values, stops = out.tolist(), np.cumsum([len(w) // 4 for w in windows]).tolist()
+        return [values[start:stop] for start, stop in zip([0, *stops], stops, strict=False)]
 
     def align(self, texts: list[bytes]) -> Iterator[tuple[int, int, str, bytes]]:
         """Number of A and B tokens, groups and linked pairs of each text."""
@@ -97,10 +133,21 @@ class TokenAligner:
         a_ids, a_counts = self.a_chunks.ids(spelled)
         b_ids, b_counts = self.b_chunks.values(texts)
         a_parts, b_parts = np.split(a_ids, np.cumsum(a_counts)[:-1]), np.split(b_ids, np.cumsum(b_counts)[:-1])
-        for text, a, b in zip(spelled, a_parts, b_parts, strict=True):
-            if text and self._spells(self.a_bytes, a, text) and self._spells(self.b_bytes, b, text):
-                groups, links = self._windows(text, a, b)
-                yield len(a), len(b), groups, links
+        exact = [
+            bool(text) and self._spells(self.a_bytes, a, text) and self._spells(self.b_bytes, b, text)
+            for text, a, b in zip(spelled, a_parts, b_parts, strict=True)
+        ]
+        if not all(exact):
+            a_ids, b_ids = a_ids[np.repeat(exact, a_counts)], b_ids[np.repeat(exact, b_counts)]
+        aligned = self._windows(b"".join(compress(spelled, exact)), a_ids, b_ids)
+        done = 0
+        for holds, n_a, n_b in zip(exact, a_counts.tolist(), b_counts.tolist(), strict=True):
+            if holds:
+                own = aligned[done : done + n_a + n_b]
+                done += n_a + n_b
+                links = own >> 32
+                groups = "".join(map(self.names.__getitem__, (own & 0xFFFFFFFF).tolist()))
+                yield n_a, n_b, groups[:-1], (links[links > 0] - 1).astype("<u4").tobytes()
             else:
                 yield 0, 0, "", b""
 
@@ -108,28 +155,18 @@ class TokenAligner:
     def _spells(table: list[bytes], ids: np.ndarray, text: bytes) -> bool:
         return b"".join(map(table.__getitem__, ids.tolist())) == text
 
-    def _windows(self, text: bytes, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
-        """Link tokens that end together, and group each window between such ends that a space follows."""
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        cut = np.zeros(len(text) + 1, bool)
-        cut[a_ends] = True
-        b_last = np.flatnonzero(cut[b_ends])
-        a_last = np.searchsorted(a_ends, b_ends[b_last])
-        links = np.searchsorted(self.pairs, a[a_last] * np.int64(len(self.b_bytes)) + b[b_last]).astype("<u4").tobytes()
-        spaced = np.append(np.frombuffer(text, np.uint8) == ord(" "), True)[b_ends[b_last]]
-        a_data, b_data = a.astype("<i4").tobytes(), b.astype("<i4").tobytes()
-        windows, groups = self.windows, []
-        i = j = 0
-        for k, m in zip((4 * a_last[spaced] + 4).tolist(), (4 * b_last[spaced] + 4).tolist(), strict=True):
-            key = a_data[i:k], b_data[j:m]
-            known = windows.get(key)
-            if known is None:
-                if len(windows) >= _MOST_WINDOWS:
-                    windows.clear()
-                known = windows[key] = self._group(a[i // 4 : k // 4].tolist(), b[j // 4 : m // 4].tolist())
-            groups.append(known)
-            i, j = k, m
-        return ";".join(groups), links
+    def _windows(self, text: bytes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Cut joined texts at shared ends that a space follows, and look up the alignment of each window.
+
+        Every text starts with a space, so none shares a window with the next.
+        """
+        a_last, b_last, after = self._shared_ends(a, b)
+        spaced = np.frombuffer(text + b" ", np.uint8)[after] == ord(" ")
+        a_last, b_last = a_last[spaced], b_last[spaced]
+        data = self._interleaved(a, b, a_last, b_last).astype("<i4").tobytes()
+        ends = 4 * (a_last + b_last + 2)
+        starts = np.append(0, ends)[:-1]
+        return self.windows.values(data, starts, ends, self.hasher.hashes(np.frombuffer(data, np.uint8), starts, ends))[0]
 
 
 @kept_in_worker
