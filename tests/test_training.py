@@ -60,3 +60,44 @@ def test_folds_are_even_after_rows_were_left_out(spark, sf001):
     rows = split_rows(spark, sf001, keep_rank=True).where("split_rank % 3 > 0")
     sizes = [r["count"] for r in training.fold_frame(rows, 5).groupBy("fold").count().collect()]
     assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+SMALL_FOREST_GRID = {"trees": [3, 6], "depth": [3], "min_split": [5, 10], "min_leaf": [2], "max_features": ["sqrt", "log2"]}
+
+
+def test_larger_forests_are_smaller_ones_and_more_trees(spark, sf001):
+    spec = training.forest_spec()
+    folds = training.fold_frame(training.forest_rows(split_rows(spark, sf001, keep_rank=True)), 2).persist()
+    results = train.cross_validate(folds, spec, "forest", SMALL_FOREST_GRID, 2, parallelism=2)
+    expected = {3: [], 6: []}
+    for fold in range(2):
+        held = folds.where(F.col("fold") == fold)
+        for seed in (42, 45):
+            params = {"trees": 3, "depth": 3, "min_leaf": 2, "max_features": "sqrt", "seed": seed}
+            held = train.predict(train.fit(folds.where(F.col("fold") != fold), spec, "forest", params), held, f"p{seed}")
+        rows = held.select("price_lkr", "p42", "p45").toPandas()
+        for trees, predicted in ((3, rows["p42"]), (6, (rows["p42"] + rows["p45"]) / 2)):
+            actual = rows["price_lkr"]
+            expected[trees].append(1 - ((actual - predicted) ** 2).sum() / ((actual - actual.mean()) ** 2).sum())
+    assert len(results) == 8 and sorted(r["rank"] for r in results) == list(range(1, 9))
+    for row in results:
+        assert row["mean_r2"] == pytest.approx(np.mean(expected[row["trees"]]), rel=1e-9)
+        assert row["std_r2"] == pytest.approx(np.std(expected[row["trees"]]), rel=1e-6)
+    # Points that the learner can't tell apart score alike and rank in grid order.
+    assert [r["rank"] for r in results if r["trees"] == 3] == sorted(r["rank"] for r in results if r["trees"] == 3)
+
+
+def test_forest_job_reports_every_split_and_exports_the_winner(spark, sf001, tmp_path):
+    out = str(tmp_path / "forest")
+    report = {r["split"]: r for r in training.train_forest_price_model(spark, sf001, out, SMALL_FOREST_GRID, k=2).collect()}
+    assert set(report) == {"train", "validation", "test"}
+    assert spark.read.parquet(f"{out}/grid_scores.parquet").count() == 8
+    assert {r["feature"] for r in spark.read.parquet(f"{out}/importances.parquet").collect()} == set(training.FOREST_FEATURES)
+    model = train.load_model(spark, f"{out}/pipeline_model")
+    best = spark.read.parquet(f"{out}/grid_scores.parquet").where("rank = 1").first()
+    assert (model.params["trees"], model.params["max_features"]) == (best["trees"], best["max_features"])
+    tables = BundleTables(spark.read.parquet(f"{out}/model_bundles.parquet"), spark.read.parquet(f"{out}/model_nodes.parquet"))
+    rows = training.forest_rows(split_rows(spark, sf001))
+    both = train.predict(model, rows).withColumn("mine", scoring.prediction(load_ensemble(tables, 1), rows, in_millions=False))
+    both = both.select("predicted", "mine").toPandas()
+    assert np.allclose(both["predicted"], both["mine"], rtol=1e-9)
