@@ -76,20 +76,9 @@ def _winner():
     return F.max_by(F.struct("scraped_at", "source", "file_name", "line_no", *SNAPSHOT_VALUES), _priority()).alias("__w")
 
 
-def merge_candidates(candidates: DataFrame) -> DataFrame:
-    """Winning candidate per listing_id (with its priority key), as a snapshot table."""
-    return candidates.groupBy("listing_id").agg(_winner()).select("listing_id", "__w.*")
-
-
-def seen_versions(candidates: DataFrame) -> DataFrame:
-    """Distinct (listing_id, scraped_at) pairs: the set behind ``versions``."""
-    return candidates.select("listing_id", "scraped_at").distinct()
-
-
-def snapshot_view(winners: DataFrame, seen: DataFrame) -> DataFrame:
-    """The published snapshot: winner values plus the number of distinct versions."""
-    versions = seen.groupBy("listing_id").agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
-    return winners.join(versions, "listing_id").select(*SNAPSHOT_COLUMNS)
+def merge_versions(candidates: DataFrame) -> DataFrame:
+    """Winning candidate per (listing_id, scraped_at); merging merged rows again changes nothing."""
+    return candidates.groupBy("listing_id", "scraped_at").agg(_winner()).select("listing_id", "__w.*")
 
 
 def upsert_snapshot(candidates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.text import clean_text
 from tabreg.operators import drift, nearest, profile, requests, scoring
 from tabreg.operators.evaluate import ALL
-from tabreg.plans.feeds import upsert_listing_snapshot
+from tabreg.plans.feeds import current_listings
 from tabreg.plans.listings import prepare_training_listings
 from tabreg.plans.models import SERVED_BUNDLE, checked_ensemble, listing_residuals
 from tabreg.plans.requests import CURRENT_YEAR, bundle_feature_types, distinct_requests
@@ -30,7 +30,7 @@ def rate_current_listings(spark: SparkSession, base_dir: str, ratings_path: str
     same ads.  The whole table is returned.
     """
     ens = load_ensemble(bundle_tables(spark, base_dir), SERVED_BUNDLE)
-    ads = upsert_listing_snapshot(spark, base_dir).where("price_m is not null")
+    ads = current_listings(spark, base_dir).where("price_m is not null")
     rated = ads.select("listing_id", "source", "price_m", scoring.prediction(ens, ads).alias("predicted_m"))
     rated = rated.withColumns({"low_m": (1 - BAND) * F.col("predicted_m"), "high_m": (1 + BAND) * F.col("predicted_m")})
     rating = F.when(F.col("price_m") < F.col("low_m"), "below").when(F.col("price_m") > F.col("high_m"), "above").otherwise("within")
@@ -44,7 +44,7 @@ def valid_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def comparable_listings(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """For every valid request the ``k`` current ads of the same make, model and year with the nearest mileage."""
-    ads = stored(upsert_listing_snapshot(spark, base_dir).where("price_m is not null and abs(price_m) < double('infinity')"), "current-ads")
+    ads = stored(current_listings(spark, base_dir).where("price_m is not null and abs(price_m) < double('infinity')"), "current-ads")
     wanted = valid_requests(spark, base_dir).select(
         "request_id", clean_text(F.col("brand"), None).alias("brand"), clean_text(F.col("model"), None).alias("model"), "year", "mileage_km"
     )
