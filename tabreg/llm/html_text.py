@@ -23,6 +23,8 @@ AROUND = CHANGING | frozenset(
     "banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login sidebar sidenav widget widgets "
     "menu nav navbar navigation breadcrumb breadcrumbs footer masthead topbar toolbar discussion share sharing social pagination pager search skip complementary contentinfo".split()
 )
+#: Longer names of reader comments, such as "user-comments" or "comments-section", but not "has-comments" or "comments-open".
+_COMMENTS = re.compile(r"(?:(?!has|with|no|open|allow)[a-z]+[-_])?comments?[-_](?:section|area|list|wrapper|container|block|box|thread)|(?!has|with|no|open|allow)[a-z]+[-_]comments")
 #: Elements that no name marks so: articles and headings.
 _NEVER_AROUND = frozenset("article main h1 h2 h3 h4 h5 h6".split())
 #: Elements whose id names a part of the page; on others it is a place to link to.
@@ -72,7 +74,8 @@ def _marks(tag: str, attributes: str) -> tuple[tuple[str, ...], str]:
     words = tuple(dict.fromkeys(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", text).lower())))
     if tag in _NEVER_AROUND or "main" in words and "content" in words:
         return words, ""
-    names = [n for kind, value in found if kind != "id" or tag in _NAMED_BY_ID for n in value.lower().split() if n in AROUND]
+    names = [n for kind, value in found if kind != "id" or tag in _NAMED_BY_ID for n in value.lower().split()]
+    names = ["comments" if _COMMENTS.fullmatch(n) else n for n in names if n in AROUND or _COMMENTS.fullmatch(n)]
     return words, next((n for n in names if n in CHANGING), names[0] if names else "")
 
 

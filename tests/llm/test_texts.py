@@ -46,6 +46,15 @@ def test_class_names_alone_drop_nothing_from_articles(spark):
     assert texts_of(spark, ["<main><div class='ad'>Car {0}</div></main>".format(i) for i in range(3)]) == ["Car 0", "Car 1", "Car 2"]
 
 
+def test_reader_comments_are_left_out_by_longer_names_too(spark):
+    # Pages made up for the test.
+    page = (
+        "<article class='has-comments'><div class='comments-open'><p>Story {0}</p></div><section class='user-comments'><p>I like {0}</p></section>"
+        "<div id='comments-section'><p>Me too {0}</p></div><p>End {0}</p></article>"
+    )
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Story {i}\nEnd {i}" for i in range(4)]
+
+
 def test_marked_articles_come_from_the_places_of_the_site(spark):
     # Pages made up for the test: the site presents itself in an article of its own, and one page has another layout.
     page = "<div class='intro'><article><p>Who we are</article></div><div class='story'><article class='topic{0}'><h2>Summary</h2><p>Story {0}</article></div>"
