@@ -94,6 +94,32 @@ def calibrated_quote_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_ranges(quoted, ranges)
 
 
+def quote_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number, mean, spread and range of each day's quotes, per clean brand and for all brands together."""
+    ens = checked_ensemble(spark, base_dir, SERVED_BUNDLE)
+    asked = valid_requests(spark, base_dir)
+    quoted = asked.select(
+        F.to_date("submitted_at").alias("day"), clean_text(F.col("brand")).alias("brand"), scoring.prediction(ens, asked).alias("predicted_m")
+    )
+    return daily_quotes(quoted)
+
+
+def daily_quotes(quoted: DataFrame) -> DataFrame:
+    """Statistics of ``predicted_m`` per ``day`` and ``brand``, and per day under ``*ALL*``."""
+    value = F.col("predicted_m")
+    found = quoted.rollup("day", "brand").agg(
+        F.grouping("day").alias("__every_day"),
+        F.grouping("brand").alias("__every_brand"),
+        F.count(F.lit(1)).alias("quotes"),
+        F.avg(value).alias("mean_m"),
+        F.stddev_samp(value).alias("std_m"),
+        F.min(value).alias("min_m"),
+        F.max(value).alias("max_m"),
+    )
+    brand = F.when(F.col("__every_brand") == 1, F.lit(ALL)).otherwise(F.col("brand"))
+    return found.where("__every_day = 0").withColumn("brand", brand).drop("__every_day", "__every_brand")
+
+
 def with_ranges(quoted: DataFrame, ranges: DataFrame) -> DataFrame:
     """Quotes with the range of their brand, or of all rows where the brand has none."""
     every = ranges.where(F.col("basis") == ALL).agg(F.max("low").alias("all_low"), F.max("high").alias("all_high"))

@@ -6,12 +6,15 @@ price; the prediction is bundle 1's unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.text import clean_text
 from tabreg.operators import evaluate, model_audit, profile, scoring
 from tabreg.plans.listings import LISTING_KEY, labelled_training_rows, listings
+from tabreg.session import stored
 from tabreg.sources.bundles import BundleError, bundle_tables, load_ensemble
 
 SERVED_BUNDLE = 1
@@ -107,8 +110,6 @@ def bundle_comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
     Every bundle scores the evaluation rows in the same pass (one scan, one
     de-duplication); the predictions are unpivoted and reported per bundle.
     """
-    from pyspark.sql import Window
-
     tables = bundle_tables(spark, base_dir)
     ids = [r["bundle_id"] for r in tables.bundles.select("bundle_id").orderBy("bundle_id").collect()]
     rows = evaluation_rows(spark, base_dir)
@@ -128,6 +129,28 @@ def bundle_comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def bundle_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics of every exported bundle per clean brand and overall, in millions, ranked by mean absolute error.
+
+    All bundles score a listing in one pass; one price typed in rupees would
+    decide a ranking by squared error.
+    """
+    tables = bundle_tables(spark, base_dir)
+    ids = [row["bundle_id"] for row in tables.bundles.select("bundle_id").orderBy("bundle_id").collect()]
+    rows = evaluation_rows(spark, base_dir)
+    predictions = [scoring.prediction(load_ensemble(tables, i), rows).alias(f"predicted_{i}") for i in ids]
+    scored = stored(rows.select(clean_text(F.col("brand")).alias("brand"), F.col("price_m").alias("actual"), *predictions), "scored-by-all")
+    reports = [
+        evaluate.regression_report(scored, "brand", predicted=f"predicted_{i}").withColumn("bundle_id", F.lit(i).cast("bigint")) for i in ids
+    ]
+    best = Window.partitionBy("brand").orderBy(F.col("mae").asc_nulls_last(), "bundle_id")
+    return (
+        reduce(DataFrame.unionByName, reports)
+        .withColumn("rank", F.row_number().over(best))
+        .select("brand", "bundle_id", "n_rows", "r2", "mse", "rmse", "mae", "nmse", "nmae", "rank")
+    )
+
+
 def bundle_learning_curve(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUNDLE) -> DataFrame:
     """RMSE on the evaluation rows after each number of trees of a bundle."""
     ens = load_ensemble(bundle_tables(spark, base_dir), bundle_id)
@@ -163,12 +186,23 @@ def shap_summary(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUN
         "feature", F.col("q0").alias("p50")
     )
     agg = agg.join(median, "feature").select("feature", "position", "mean_abs", "mean", "min", "p50", "max")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("position").asc())
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def shap_summary_by_brand(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUNDLE) -> DataFrame:
+    """Bundle features ranked within each clean brand by mean absolute contribution over its training listings."""
+    ens = load_ensemble(bundle_tables(spark, base_dir), bundle_id)
+    rows = labelled_training_rows(spark, base_dir).dropDuplicates(LISTING_KEY).withColumn("listed_brand", F.col("brand"))
+    means = (
+        scoring.contributions_long(ens, rows, [*LISTING_KEY, "listed_brand"], clean=False)
+        .groupBy(F.col("listed_brand").alias("brand"), "feature", "position")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs("contribution")).alias("mean_abs"))
+    )
+    order = Window.partitionBy("brand").orderBy(F.col("mean_abs").desc(), "position")
+    return means.withColumn("rank", F.row_number().over(order)).select("brand", "feature", "position", "n_rows", "mean_abs", "rank")
+
+
 def bundle_split_report(spark: SparkSession, base_dir: str, bundle_id: int = SERVED_BUNDLE) -> DataFrame:
     """Metrics of an exported bundle on the train, validation and test splits.
 
