@@ -3,12 +3,13 @@
 import itertools
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tabreg.operators import model_audit
+from tabreg.operators import model_audit, trees
 from tabreg.operators.trees import compile_ensemble
 from tabreg.sources.bundles import bundle_tables, load_ensemble
 
@@ -189,3 +190,46 @@ def test_bundle_check_ends_on_trees_that_loop(spark, sf001):
 def test_bundle_check_takes_the_longest_way_to_a_shared_leaf(spark, sf001):
     row = _check_made_up_tree(spark, sf001, [(0, 3, 1), (1, 3, 2), (2, None, None), (3, None, None)])
     assert (row["max_depth"], row["problems"]) == (2, ["unreachable"])
+
+
+def _random_forest(depth=7, n_trees=40):
+    """Full trees over two numbers and a text, with splits made up for the test."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for tree in range(n_trees):
+        for node in range(2 ** (depth + 1) - 1):
+            cover = 2.0 ** (depth - int(math.log2(node + 1)))
+            if node >= 2**depth - 1:
+                rows.append((tree, node, 0.5, None, None, None, None, None, None, rng.normal(), cover))
+                continue
+            f = str(rng.choice(["a", "b", "c"]))
+            words = list(rng.choice(list("uvwxyz"), 3, replace=False)) if f == "c" else None
+            rows.append((tree, node, 0.5, f, None if words else rng.integers(9), words, bool(rng.integers(2)), 2 * node + 1, 2 * node + 2, None, cover))
+    columns = ["tree_id", "node_id", "tree_weight", "feature", "threshold", "left_categories", "missing_left",
+               "left_child", "right_child", "value", "cover"]
+    ens = compile_ensemble(pd.DataFrame(rows, columns=columns), bundle_id=9, family="forest", label_column="y", units_per_million=1.0,
+                           base_value=0.0, features=["a", "b", "c"], is_categorical=[False, False, True])
+    x = pd.DataFrame({"a": rng.integers(-1, 11, 20_000) * 1.0, "b": rng.normal(4, 3, 20_000), "c": rng.choice(list("uvwxyz?"), 20_000)})
+    x.loc[::7, "a"] = None
+    return ens, *ens.encode(x)
+
+
+def test_tables_agree_with_the_walk_and_the_closed_form():
+    ens, num, codes = _random_forest()
+    num, codes = num[:300], codes[:300]
+    assert np.array_equal(ens.leaf_values(num, codes), ens._walked_values(num, codes))
+    by_subtree = ens.shap(num, codes)
+    assert np.allclose(by_subtree[:3], [_brute_force(ens, num, codes, row) for row in range(3)], atol=1e-9)
+    ens.explanation = trees._path_groups(ens)
+    assert np.allclose(ens.shap(num, codes), by_subtree, atol=1e-9)
+
+
+def test_memory_of_an_explanation_does_not_grow_with_the_rows():
+    ens, num, codes = _random_forest()
+    ens.shap(num[:10], codes[:10])
+    tracemalloc.start()
+    ens.shap(num, codes)
+    ens.predict_raw(num, codes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
