@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tabreg.functions.formatting import percent
 from tabreg.functions.text import clean_text
 from tabreg.operators.ranking import global_cumsum, global_rank
+from tabreg.session import stored
 
 
 def table_shape(df: DataFrame, stage: str | None = None) -> DataFrame:
@@ -102,20 +103,28 @@ def approx_distinct_counts(df: DataFrame, text_cols: list[str], id_cols: list[st
     )
 
 
+def _least(col: str) -> Column:
+    """Aggregate: the smallest value, a missing one before all others."""
+    return F.when(F.count(col) == F.count(F.lit(1)), F.min(col))
+
+
 def first_seen(df: DataFrame, cols: list[str], time_col: str = "scraped_at", id_col: str = "listing_id") -> DataFrame:
-    """Distinct clean values per column in order of first appearance."""
-    long = text_long(df, cols, [time_col, id_col])
-    per_value = long.groupBy("column_name", "value").agg(
-        F.min(F.struct(F.col(time_col), F.col(id_col))).alias("__first"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    per_value = per_value.select(
-        "column_name",
-        "value",
-        F.col("__first")[time_col].alias("first_scraped_at"),
-        F.col("__first")[id_col].alias("first_listing_id"),
-        "rows",
+    """Distinct clean values per column in order of first appearance.
+
+    The first time of every value is found before the first id at that time.
+    Both are plain values, so tasks fold rows as they read them; the least
+    pair of the two would have to be found by sorting all rows.
+    """
+    value = ["column_name", "value"]
+    first_time = text_long(df, cols, [time_col]).groupBy(*value).agg(
+        _least(time_col).alias("first_scraped_at"), F.count(F.lit(1)).alias("rows")
     )
+    first_time = stored(first_time, "first-times")
+    times = first_time.select(F.col("first_scraped_at").alias("__t")).distinct()
+    early = text_long(df.join(times, F.col(time_col).eqNullSafe(F.col("__t")), "left_semi"), cols, [time_col, id_col])
+    first_id = early.groupBy(*value, F.col(time_col).alias("first_scraped_at")).agg(_least(id_col).alias("first_listing_id"))
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*value, "first_scraped_at"]]
+    per_value = first_time.alias("a").join(first_id.alias("b"), same).select("a.*", "first_listing_id")
     ranked = global_rank(
         per_value,
         [F.col("column_name"), F.col("first_scraped_at"), F.col("first_listing_id"), F.col("value")],

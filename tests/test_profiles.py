@@ -1,6 +1,7 @@
 """Approximate profiles stay within their stated error of the exact ones."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -42,3 +43,20 @@ def test_columns_without_values_keep_their_row(spark):
         rows = {r["column_name"]: r for r in profiled(df, ["a", "b"]).collect()}
         assert (rows["a"]["n"], rows["b"]["n"]) == (2, 0)
         assert all(v is None for v in rows["b"][2:])
+
+
+def test_first_appearance_folds_rows_without_sorting_them(spark, monkeypatch):
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    rows = [(late, 1, "kia"), (early, 9, "Kia "), (early, 7, "KIA"), (late, 2, None), (early, 8, "audi"), (None, 5, "bmw"), (early, 3, "bmw")]
+    df = spark.createDataFrame(rows, "scraped_at timestamp, listing_id bigint, brand string")
+    plans = []
+    stored = profile.stored
+
+    def watched(table, name):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return stored(table, name)
+
+    monkeypatch.setattr(profile, "stored", watched)
+    got = {r["value"]: (r["appearance"], r["first_scraped_at"], r["first_listing_id"], r["rows"]) for r in profile.first_seen(df, ["brand"]).collect()}
+    assert got == {"Bmw": (1, None, 5, 2), "Kia": (2, early, 7, 3), "Audi": (3, early, 8, 1), "Nan": (4, late, 2, 1)}
+    assert len(plans) == 1 and "SortAggregate" not in plans[0]
