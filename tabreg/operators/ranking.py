@@ -7,7 +7,8 @@ task.  Two distributed alternatives are provided:
 the hash's top bits, a deterministic function of the row, so the bucket
 counts, their running offsets (a table of at most ``2**bits`` rows) and the
 row numbers inside each bucket do not depend on physical partitioning.
-Buckets of a uniform hash are equally full, so no task is oversized.
+Buckets of a uniform hash are equally full and hold few rows each, so every
+task gets its share of them, also when a table is small.
 
 ``global_rank`` handles any total order.  It range-sorts the rows, tags each
 row with its sorted partition and position, and cuts the lineage with a
@@ -27,7 +28,7 @@ _PID = "__pid"
 _IDX = "__idx"
 
 
-def hash_rank(df: DataFrame, hash_col: str, tie_cols: list[str], name: str = "rank", rows_per_bucket: int = 2_000_000, n_rows: int | None = None) -> DataFrame:
+def hash_rank(df: DataFrame, hash_col: str, tie_cols: list[str], name: str = "rank", rows_per_bucket: int = 20_000, n_rows: int | None = None) -> DataFrame:
     """1-based position of each row in (hash, *tie_cols) order."""
     if n_rows is None:
         n_rows = df.count()
