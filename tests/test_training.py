@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabreg.operators import export, scoring, train
+from tabreg.operators.ranking import hash_rank
 from tabreg.plans import training
 from tabreg.plans.listings import split_rows
 from tabreg.sources.bundles import BundleTables, load_ensemble
@@ -56,6 +57,24 @@ def test_staged_rmse_ends_at_the_full_model(spark, sf001):
     assert abs(curve[-1] - rmse) <= 1e-9 * max(1.0, rmse)
 
 
+def test_learner_input_is_dealt_evenly(spark):
+    uneven = spark.range(100_000).repartition(16, F.col("id") < 99_000)
+    sizes = [r["count"] for r in train.right_size(uneven).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.1 * min(sizes)
+
+
+def test_split_rows_are_spread_over_tasks(spark):
+    rows = spark.range(100_000).withColumn("h", F.xxhash64("id"))
+    tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = hash_rank(rows, "h", ["id"]).withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", tasks)
+    assert ranked["task"].value_counts().max() < 45_000
+    assert list(ranked.sort_values("h")["rank"]) == list(range(1, 100_001))
+
+
 def test_folds_are_even_after_rows_were_left_out(spark, sf001):
     rows = split_rows(spark, sf001, keep_rank=True).where("split_rank % 3 > 0")
     sizes = [r["count"] for r in training.fold_frame(rows, 5).groupBy("fold").count().collect()]
