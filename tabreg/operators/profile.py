@@ -4,19 +4,21 @@ All statistics are computed as one or two aggregates over the whole table.
 Multi-column results are produced in long form (one row per column) by
 unpivoting inside the plan, never by looping over columns with separate
 jobs.  Exact percentiles are taken over (value, frequency) pairs, so hot
-values and duplicate rows are folded map-side, and positions come from a
-distributed running sum rather than from one task per column.
+values and duplicate rows are folded map-side, and positions come from counts
+per range of values rather than from one task per column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.functions.formatting import percent
 from tabreg.functions.text import clean_text
-from tabreg.operators.ranking import global_cumsum, global_rank
+from tabreg.operators.ranking import global_rank
 from tabreg.session import stored
 
 
@@ -152,44 +154,42 @@ def exact_percentiles(long: DataFrame, quantiles: list[float]) -> DataFrame:
     """Linearly interpolated percentiles per column_name, as ``q<i>`` columns.
 
     Values are folded to (value, frequency) with a partial aggregate, so hot
-    values and copies collapse map-side.  The folded table is range-sorted and
-    given running frequencies (``global_cumsum``), so each distinct value
-    knows the span of sorted positions it covers; the two neighbours of each
-    target position ``q * (n - 1)`` are then picked with a join against a
-    table of a few rows per column.  No task holds a whole column.
+    values and copies collapse map-side.  The folded table is cut into ranges
+    of values and written once.  How many values each range holds tells which
+    of them have the two neighbours of a target position ``q * (n - 1)``, and
+    only those are sorted.  No task holds a whole column.
     """
-    spark = long.sparkSession
     freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__f"))
-    cum = global_cumsum(freq, [F.col("column_name"), F.col("value")], "__f", "__cum")
-    starts = cum.groupBy("column_name").agg(F.min(F.col("__cum") - F.col("__f")).alias("__s"), F.sum("__f").alias("__n"))
-    spans = cum.join(F.broadcast(starts), "column_name").select(
+    ranges = freq.repartitionByRange("column_name", "value").withColumn("__range", F.spark_partition_id())
+    ranges = stored(ranges, "value-counts")
+
+    column = Window.partitionBy("column_name")
+    held = ranges.groupBy("column_name", "__range").agg(F.min("value").alias("__least"), F.sum("__f").alias("__held"))
+    held = held.select(
         "column_name",
-        "value",
-        (F.col("__cum") - F.col("__f") - F.col("__s")).alias("__first"),
-        (F.col("__cum") - F.col("__s") - 1).alias("__last"),
+        "__range",
+        "__held",
+        (F.sum("__held").over(column.orderBy("__least").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__held")).alias("__before"),
+        F.sum("__held").over(column).alias("__n"),
     )
-    qdf = spark.createDataFrame([(i, float(q)) for i, q in enumerate(quantiles)], "__qi int, __q double")
-    targets = starts.crossJoin(F.broadcast(qdf)).select(
-        F.col("column_name").alias("__c"),
-        "__qi",
-        (F.col("__q") * (F.col("__n") - 1)).alias("__pos"),
+    positions = [F.lit(float(q)) * (F.col("__n") - 1) for q in quantiles]
+    wanted = [(F.ceil(p) >= F.col("__before")) & (F.floor(p) < F.col("__before") + F.col("__held")) for p in positions]
+    near = ranges.join(F.broadcast(held.where(reduce(Column.__or__, wanted))), ["column_name", "__range"])
+
+    within = Window.partitionBy("column_name", "__range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    spans = near.withColumn("__end", F.col("__before") + F.sum("__f").over(within))
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place < F.col("__end")) & (place >= F.col("__end") - F.col("__f")), F.col("value")))
+
+    picked = spans.groupBy("column_name", "__n").agg(
+        *[value_at(F.floor(p)).alias(f"__lo{i}") for i, p in enumerate(positions)],
+        *[value_at(F.ceil(p)).alias(f"__hi{i}") for i, p in enumerate(positions)],
     )
-    targets = targets.select(
-        "__c", "__qi", "__pos", F.floor("__pos").cast("bigint").alias("__k_lo"), F.ceil("__pos").cast("bigint").alias("__k_hi")
+    return picked.select(
+        "column_name",
+        *[(F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * (p - F.floor(p))).alias(f"q{i}") for i, p in enumerate(positions)],
     )
-    lo = spans.join(
-        F.broadcast(targets),
-        (F.col("column_name") == F.col("__c")) & (F.col("__k_lo") >= F.col("__first")) & (F.col("__k_lo") <= F.col("__last")),
-    ).select("__c", "__qi", "__pos", F.col("value").alias("__vlo"))
-    hi = spans.join(
-        F.broadcast(targets),
-        (F.col("column_name") == F.col("__c")) & (F.col("__k_hi") >= F.col("__first")) & (F.col("__k_hi") <= F.col("__last")),
-    ).select("__c", "__qi", F.col("value").alias("__vhi"))
-    both = lo.join(hi, ["__c", "__qi"])
-    frac = F.col("__pos") - F.floor("__pos")
-    value_at = F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * frac
-    wide = both.groupBy(F.col("__c").alias("column_name")).pivot("__qi", list(range(len(quantiles)))).agg(F.first(value_at))
-    return wide.select("column_name", *[F.col(str(i)).alias(f"q{i}") for i in range(len(quantiles))])
 
 
 def _per_column(stats: DataFrame, cols: list[str]) -> DataFrame:

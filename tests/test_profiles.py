@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tabreg.operators import profile
@@ -60,3 +61,13 @@ def test_first_appearance_folds_rows_without_sorting_them(spark, monkeypatch):
     got = {r["value"]: (r["appearance"], r["first_scraped_at"], r["first_listing_id"], r["rows"]) for r in profile.first_seen(df, ["brand"]).collect()}
     assert got == {"Bmw": (1, None, 5, 2), "Kia": (2, early, 7, 3), "Audi": (3, early, 8, 1), "Nan": (4, late, 2, 1)}
     assert len(plans) == 1 and "SortAggregate" not in plans[0]
+
+
+def test_percentiles_equal_sorted_values_and_read_the_counts_twice(spark):
+    frame = spark.range(3000).selectExpr("if(id % 3 = 0, 'a', 'b') column_name", "double(id * 7919 % 1009) / 8 value").repartition(8)
+    found = profile.exact_percentiles(frame, [0.0, 0.05, 0.5, 1.0])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") + plan.count("LogicalRDD") == 2
+    for row in found.collect():
+        values = [r["value"] for r in frame.where(F.col("column_name") == row["column_name"]).collect()]
+        assert np.allclose(row[1:], np.quantile(values, [0.0, 0.05, 0.5, 1.0]))
