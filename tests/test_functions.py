@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.formatting import format_currency, format_millions, percent
 from tabreg.functions.numbers import number_is_bad, parse_number, parse_positive_id, whole_number
-from tabreg.functions.text import clean_text
+from tabreg.functions.text import clean_text, clean_text_in_batches
 
 TEXT_CASES = [
     ("mercedes-benz", "Mercedes-Benz"),
@@ -118,3 +118,12 @@ def test_ligatures_and_digraphs_have_their_own_title_case(spark):
     words = ["ﬁat uno", "ǆip", "ßa", "ŉa", "éa-ﬂ", "ᾳa"]
     rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", clean_text(F.col("w")).alias("c")).collect()
     assert {r["w"]: r["c"] for r in rows} == {w: w.title() for w in words}
+
+
+def test_text_is_cleaned_alike_in_batches_and_by_expressions(spark):
+    # Made up for the test: every ASCII character next to letters, and text beyond ASCII.
+    words = [f"{chr(i)}aB{chr(i)}cD {chr(i)}" for i in range(128)]
+    words += [None, "", " \t", "\xa0auto\xa0", "ßtraße", "éCLAIR x-TRAIL", "日本toyota", "mercedes-BENZ", "rk 2wd", "\x1cvan\x1f"]
+    rows = spark.createDataFrame([(w,) for w in words], "w string")
+    both = rows.select("w", clean_text(F.col("w")).alias("plain"), clean_text_in_batches(F.col("w")).alias("batched")).collect()
+    assert len(both) == len(words) and [r["w"] for r in both if r["plain"] != r["batched"]] == []
